@@ -5,6 +5,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -23,8 +24,10 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6) + 0.0
-    if hasattr(v, "tolist"):
+    if isinstance(v, np.ndarray):
         return [_norm(x) for x in v.tolist()]
+    if isinstance(v, np.generic):
+        return _norm(v.item())
     if isinstance(v, (list, tuple)):
         return [_norm(x) for x in v]
     if isinstance(v, pd.Timestamp):
