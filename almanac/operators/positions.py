@@ -26,9 +26,11 @@ def global_positions(df: DataFrame, order_cols: list, out: str = "position",
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = materialize(df.repartitionByRange(n_parts, *order_cols)
-                          .sortWithinPartitions(*order_cols))
-    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())
+    # The id is stored by the checkpoint, so later plans over it stay deterministic
+    # (and can match cached data).
+    tagged = materialize(df.repartitionByRange(n_parts, *order_cols)
+                         .sortWithinPartitions(*order_cols)
+                         .withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     counts = sorted(tagged.groupBy(part.alias("p")).count().collect())
     offsets, running = [], 0

@@ -11,11 +11,12 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "almanac",
-                  shuffle_partitions: int | None = None,
+                  shuffle_partitions: int | None = None, driver_memory: str = "12g",
                   extra: dict[str, str] | None = None) -> SparkSession:
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
