@@ -1,0 +1,160 @@
+"""A small multi-output LSTM regressor in NumPy, trained per series inside Spark tasks.
+
+The model is two stacked LSTM layers followed by a linear head that maps the
+last hidden state to all forecast days at once. Training uses Adam on the
+mean squared error over shuffled mini-batches; the random stream is seeded
+from the series key, so a series' model does not depend on which task fits it.
+The kernel is only the per-group step of a Spark job: Spark partitions the
+series, ships each one to a worker as an Arrow batch, and stores the fitted
+weights as a table.
+"""
+
+from __future__ import annotations
+
+import zlib
+from dataclasses import dataclass
+
+import numpy as np
+
+
+def _sigmoid(x):
+    return 1.0 / (1.0 + np.exp(-x))
+
+
+@dataclass
+class LSTMShape:
+    n_in: int = 1
+    hidden: int = 64
+    layers: int = 2
+    n_out: int = 7
+
+    def sizes(self) -> list[tuple[str, tuple[int, ...]]]:
+        out = []
+        for layer in range(self.layers):
+            d = self.n_in if layer == 0 else self.hidden
+            out += [(f"wx{layer}", (d, 4 * self.hidden)), (f"wh{layer}", (self.hidden, 4 * self.hidden)),
+                    (f"b{layer}", (4 * self.hidden,))]
+        out += [("wy", (self.hidden, self.n_out)), ("by", (self.n_out,))]
+        return out
+
+
+def init_params(shape: LSTMShape, rng: np.random.Generator) -> dict[str, np.ndarray]:
+    """Uniform(-1/sqrt(h), 1/sqrt(h)) weights, the usual LSTM initialisation."""
+    k = 1.0 / np.sqrt(shape.hidden)
+    params = {}
+    for name, dims in shape.sizes():
+        params[name] = rng.uniform(-k, k, size=dims)
+    return params
+
+
+def flatten(params: dict[str, np.ndarray], shape: LSTMShape) -> np.ndarray:
+    return np.concatenate([params[n].ravel() for n, _ in shape.sizes()])
+
+
+def unflatten(flat: np.ndarray, shape: LSTMShape) -> dict[str, np.ndarray]:
+    out, i = {}, 0
+    for name, dims in shape.sizes():
+        n = int(np.prod(dims))
+        out[name] = np.asarray(flat[i:i + n]).reshape(dims)
+        i += n
+    return out
+
+
+def forward(params, x, shape: LSTMShape):
+    """x: (batch, steps, n_in) -> predictions (batch, n_out) and the caches for backprop."""
+    h_in = [x[:, t, :] for t in range(x.shape[1])]
+    caches = []
+    hdim = shape.hidden
+    for layer in range(shape.layers):
+        wx, wh, b = params[f"wx{layer}"], params[f"wh{layer}"], params[f"b{layer}"]
+        h = np.zeros((x.shape[0], hdim))
+        c = np.zeros_like(h)
+        outs, cache = [], []
+        for xt in h_in:
+            z = xt @ wx + h @ wh + b
+            i, f = _sigmoid(z[:, :hdim]), _sigmoid(z[:, hdim:2 * hdim])
+            g, o = np.tanh(z[:, 2 * hdim:3 * hdim]), _sigmoid(z[:, 3 * hdim:])
+            c_new = f * c + i * g
+            tc = np.tanh(c_new)
+            h_new = o * tc
+            cache.append((xt, h, c, i, f, g, o, tc))
+            h, c = h_new, c_new
+            outs.append(h)
+        caches.append(cache)
+        h_in = outs
+    y = h_in[-1] @ params["wy"] + params["by"]
+    return y, (caches, h_in[-1])
+
+
+def loss_and_grads(params, x, target, shape: LSTMShape):
+    """Mean squared error over batch and outputs, and its gradient for every parameter."""
+    y, (caches, h_last) = forward(params, x, shape)
+    diff = y - target
+    loss = float(np.mean(diff * diff))
+    dy = 2.0 * diff / diff.size
+    grads = {"wy": h_last.T @ dy, "by": dy.sum(axis=0)}
+    steps = x.shape[1]
+    hdim = shape.hidden
+    dh_out = [np.zeros_like(h_last) for _ in range(steps)]
+    dh_out[-1] = dy @ params["wy"].T
+    for layer in reversed(range(shape.layers)):
+        wx, wh = params[f"wx{layer}"], params[f"wh{layer}"]
+        gwx, gwh = np.zeros_like(wx), np.zeros_like(wh)
+        gb = np.zeros_like(params[f"b{layer}"])
+        dh_next = np.zeros_like(h_last)
+        dc_next = np.zeros_like(h_last)
+        dx = [None] * steps
+        for t in reversed(range(steps)):
+            xt, h_prev, c_prev, i, f, g, o, tc = caches[layer][t]
+            dh = dh_out[t] + dh_next
+            do = dh * tc
+            dc = dh * o * (1.0 - tc * tc) + dc_next
+            di, dg, df = dc * g, dc * i, dc * c_prev
+            dc_next = dc * f
+            dz = np.concatenate([di * i * (1.0 - i), df * f * (1.0 - f),
+                                 dg * (1.0 - g * g), do * o * (1.0 - o)], axis=1)
+            gwx += xt.T @ dz
+            gwh += h_prev.T @ dz
+            gb += dz.sum(axis=0)
+            dx[t] = dz @ wx.T
+            dh_next = dz @ wh.T
+        grads[f"wx{layer}"], grads[f"wh{layer}"], grads[f"b{layer}"] = gwx, gwh, gb
+        dh_out = dx
+    return loss, grads
+
+
+def key_seed(key: str, seed: int = 42) -> int:
+    return (zlib.crc32(key.encode("utf-8")) ^ seed) & 0x7FFFFFFF
+
+
+def train(x: np.ndarray, target: np.ndarray, shape: LSTMShape, seed: int, epochs: int = 50,
+          batch: int = 16, lr: float = 0.001) -> dict[str, np.ndarray]:
+    """Adam on shuffled mini-batches; returns the fitted parameters."""
+    rng = np.random.default_rng(seed)
+    params = init_params(shape, rng)
+    m = {k: np.zeros_like(v) for k, v in params.items()}
+    v = {k: np.zeros_like(p) for k, p in params.items()}
+    b1, b2, eps, t = 0.9, 0.999, 1e-8, 0
+    n = x.shape[0]
+    for _ in range(epochs):
+        order = rng.permutation(n)
+        for s in range(0, n, batch):
+            idx = order[s:s + batch]
+            _, grads = loss_and_grads(params, x[idx], target[idx], shape)
+            t += 1
+            for k in params:
+                m[k] = b1 * m[k] + (1 - b1) * grads[k]
+                v[k] = b2 * v[k] + (1 - b2) * grads[k] * grads[k]
+                mh = m[k] / (1 - b1 ** t)
+                vh = v[k] / (1 - b2 ** t)
+                params[k] = params[k] - lr * mh / (np.sqrt(vh) + eps)
+    return params
+
+
+def windows(values: np.ndarray, n_in: int, n_out: int) -> tuple[np.ndarray, np.ndarray]:
+    """Stride-one (inputs, targets) samples from one ordered series."""
+    total = n_in + n_out
+    if len(values) < total:
+        return np.zeros((0, n_in, 1)), np.zeros((0, n_out))
+    view = np.lib.stride_tricks.sliding_window_view(values, total)
+    return view[:, :n_in, None].astype(float), view[:, n_in:].astype(float)

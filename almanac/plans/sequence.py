@@ -1,0 +1,108 @@
+"""Per-series sequence forecast: one small LSTM per series, 28 days in, 7 out.
+
+Training is one shuffle by series: ``applyInPandas`` hands each series' scaled
+history (bounded by the sales time span) to a worker, which fits the NumPy
+LSTM kernel and returns one model row (weights and scaling bounds). The model
+table is written to the shared folder. Forecasting co-groups each series'
+context tails with its model row, so every model's weights travel once
+whatever the number of contexts.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from almanac.functions.keys import row_label
+from almanac.operators import lstm
+from almanac.operators.cleaning import minmax_scale
+from almanac.plans.contexts import context_last_dates
+from almanac.plans.models import check_inputs, finish
+from almanac.sources.contexts import clean_contexts
+from almanac.sources.sales import clean_panel
+from almanac.storage import table_path, write_table
+
+N_IN, N_OUT = 28, 7
+MODEL_SCHEMA = "store_menu string, lo double, hi double, n_samples long, weights array<double>"
+PRED_SCHEMA = "context string, store_menu string, step int, pred double"
+
+# Epochs of the forecasting method, and the reduced count used when the job runs
+# in the single-machine query suite.
+FULL_EPOCHS = 50
+QUICK_EPOCHS = 2
+
+
+def fit_series_models(panel: DataFrame, epochs: int, hidden: int = 64) -> DataFrame:
+    """One model row per series with at least N_IN + N_OUT rows."""
+    shape = lstm.LSTMShape(hidden=hidden, n_out=N_OUT)
+    counts = panel.groupBy("store_menu").agg(F.count(F.lit(1)).alias("_n"))
+    eligible = panel.join(counts.where(F.col("_n") >= N_IN + N_OUT), "store_menu", "left_semi")
+    scaled = minmax_scale(eligible).select("store_menu", "sale_date", "qty_scaled", "lo", "hi")
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("sale_date")
+        key = pdf["store_menu"].iloc[0]
+        # A missing day's value is taken as the series minimum (0 once scaled).
+        vals = pdf["qty_scaled"].fillna(0.0).to_numpy(dtype=float)
+        x, y = lstm.windows(vals, N_IN, N_OUT)
+        params = lstm.train(x, y, shape, lstm.key_seed(key), epochs=epochs)
+        return pd.DataFrame({"store_menu": [key], "lo": [pdf["lo"].iloc[0]],
+                             "hi": [pdf["hi"].iloc[0]], "n_samples": [len(x)],
+                             "weights": [lstm.flatten(params, shape).tolist()]})
+
+    # An explicit partition count keeps adaptive execution from coalescing this
+    # small-input, compute-heavy stage into a few tasks.
+    n = _task_count(panel)
+    return scaled.repartition(n, "store_menu").groupBy("store_menu").applyInPandas(fit, MODEL_SCHEMA)
+
+
+def _task_count(df: DataFrame) -> int:
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+               spark.sparkContext.defaultParallelism)
+
+
+def predict_contexts(tails: DataFrame, models: DataFrame, hidden: int = 64) -> DataFrame:
+    """Scale each context tail with its series' training bounds, predict, unscale, floor at 0."""
+    shape = lstm.LSTMShape(hidden=hidden, n_out=N_OUT)
+
+    def predict(tail: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        if tail.empty or model.empty:
+            return pd.DataFrame(columns=["context", "store_menu", "step", "pred"])
+        params = lstm.unflatten(np.asarray(model["weights"].iloc[0]), shape)
+        lo, hi = float(model["lo"].iloc[0]), float(model["hi"].iloc[0])
+        rng = hi - lo if hi != lo else 1.0
+        rows = []
+        for ctx, grp in tail.groupby("context"):
+            seq = grp.sort_values("sale_date")["qty"].to_numpy(dtype=float)
+            seq = np.nan_to_num((seq - lo) / rng, nan=0.0)
+            out, _ = lstm.forward(params, seq[None, :, None], shape)
+            for s, v in enumerate(out[0] * rng + lo, start=1):
+                rows.append((ctx, grp["store_menu"].iloc[0], s, max(0.0, float(v))))
+        return pd.DataFrame(rows, columns=["context", "store_menu", "step", "pred"])
+
+    n = _task_count(tails)
+    return (tails.repartition(n, "store_menu").groupBy("store_menu")
+            .cogroup(models.repartition(n, "store_menu").groupBy("store_menu"))
+            .applyInPandas(predict, PRED_SCHEMA))
+
+
+def forecast_sequence_lstm(spark: SparkSession, root: str, epochs: int = QUICK_EPOCHS) -> DataFrame:
+    check_inputs(spark, root)
+    model_path = table_path(spark, "models", "sequence_lstm")
+    write_table(fit_series_models(clean_panel(spark, root), epochs), model_path)
+    models = spark.read.parquet(model_path)
+    ctx = clean_contexts(spark, root)
+    w = Window.partitionBy("context", "store_menu").orderBy(F.col("sale_date").desc())
+    ranked = ctx.withColumn("_r", F.row_number().over(w)).withColumn(
+        "_n", F.count(F.lit(1)).over(Window.partitionBy("context", "store_menu")))
+    tails = ranked.where((F.col("_n") >= N_IN) & (F.col("_r") <= N_IN)).select(
+        "context", "store_menu", "sale_date", "qty")
+    preds = predict_contexts(tails, models)
+    out = (preds.join(context_last_dates(ctx), "context")
+           .select("context", "store_menu", "step",
+                   F.date_add("last_date", F.col("step")).alias("target_date"),
+                   row_label("context", "step").alias("row_label"), "pred"))
+    return finish(spark, root, "sequence_lstm", out)
