@@ -171,14 +171,15 @@ FROM clean_panel p JOIN bounds b USING (store_menu)
 def sales_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per raw series key: malformed dates, repeats, corrections, nulls, returns, gaps.
 
-    The raw rows are hashed by series once; the three aggregation levels
-    (distinct rows, sale days, series) all cluster on the series key, so they
-    run without further shuffles.
+    Copies collapse first in an aggregation with a map-side combine, so a hot
+    group of copies never lands in one task; the distinct rows are then hashed
+    by series once and both remaining levels (sale days, series) reuse that.
     """
-    raw = tag_valid(read_table(spark, root, "menu_sales")).repartition("store_menu")
+    raw = tag_valid(read_table(spark, root, "menu_sales"))
     distinct_rows = (raw.groupBy("store_menu", "sale_date", "received_at")
                      .agg(F.count(F.lit(1)).alias("copies"), F.first("day").alias("day"),
-                          F.max(nan_to_null("qty")).alias("qty")))
+                          F.max(nan_to_null("qty")).alias("qty"))
+                     .repartition("store_menu"))
     days = (distinct_rows.where(F.col("day").isNotNull())
             .groupBy("store_menu", "day")
             .agg(F.count(F.lit(1)).alias("versions"),

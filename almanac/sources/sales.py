@@ -10,8 +10,8 @@ Rules of the clean panel:
   those three columns are copies);
 * a NaN ``qty`` becomes null; negative values and spikes stay.
 
-The dedup is one hash aggregation on the fine-grained key, so partial
-aggregation runs map-side and a hot store does not make a hot task.
+The dedup is one hash aggregation on the fine-grained key with a map-side
+combine, so neither a hot store nor a hot group of copies makes a hot task.
 """
 
 from __future__ import annotations
@@ -53,7 +53,12 @@ def clean_rows(raw: DataFrame) -> DataFrame:
 
 
 def build_clean_panel(raw: DataFrame) -> DataFrame:
-    """The clean panel: one row per valid (store_menu, sale_date)."""
+    """The clean panel: one row per valid (store_menu, sale_date).
+
+    The dedup aggregates map-side before its shuffle, so even a group of
+    exact copies holding a large share of all rows collapses in the tasks
+    that read it instead of landing in one task.
+    """
     return latest_per_key(clean_rows(raw), PANEL_KEY).select(
         "store_menu", "sale_date", "qty", "received_at")
 
