@@ -24,6 +24,12 @@ def global_positions(df: DataFrame, order_cols: list, out: str = "position",
     Positions run 0..n-1 without gaps. With unique ordering keys the result
     does not depend on the input's row order or partitioning.
     """
+    return positions_and_count(df, order_cols, out, partitions)[0]
+
+
+def positions_and_count(df: DataFrame, order_cols: list, out: str = "position",
+                        partitions: int | None = None) -> tuple[DataFrame, int]:
+    """global_positions and the row count, which the per-partition counts give for free."""
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The id is stored by the checkpoint, so later plans over it stay deterministic
@@ -39,10 +45,11 @@ def global_positions(df: DataFrame, order_cols: list, out: str = "position",
         running += int(row["count"])
     table = spark.createDataFrame(offsets, "p long, offset long")
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    return (tagged.withColumn("p", part)
-            .join(F.broadcast(table), "p")   # one row per partition: size bounded
-            .withColumn(out, F.col("offset") + local)
-            .drop("p", "offset", "_mid"))
+    positioned = (tagged.withColumn("p", part)
+                  .join(F.broadcast(table), "p")   # one row per partition: size bounded
+                  .withColumn(out, F.col("offset") + local)
+                  .drop("p", "offset", "_mid"))
+    return positioned, running
 
 
 def dense_ids(keys: DataFrame, key: str, out: str) -> DataFrame:

@@ -13,7 +13,7 @@ from math import ceil, floor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.operators.positions import global_positions
+from almanac.operators.positions import global_positions, positions_and_count
 
 
 def seeded_order(id_col: str, seed: int) -> F.Column:
@@ -23,20 +23,18 @@ def seeded_order(id_col: str, seed: int) -> F.Column:
 def holdout_split(df: DataFrame, id_col: str, seed: int = 0,
                   test_fraction: Fraction = Fraction(1, 4)) -> DataFrame:
     """Adds ``is_test``: exactly ceil(n * test_fraction) rows, chosen by the seed."""
-    n = df.count()
+    ranked, n = positions_and_count(df.withColumn("_h", seeded_order(id_col, seed)),
+                                    ["_h", id_col], "_pos")
     n_test = ceil(Fraction(n) * test_fraction)
-    ranked = global_positions(df.withColumn("_h", seeded_order(id_col, seed)),
-                              ["_h", id_col], "_pos")
     return ranked.withColumn("is_test", F.col("_pos") < n_test).drop("_h", "_pos")
 
 
 def head_split(df: DataFrame, id_col: str, seed: int = 0,
                train_fraction: Fraction = Fraction(2, 3)) -> DataFrame:
     """Shuffle by the seed, then the first floor(n * train_fraction) rows train."""
-    n = df.count()
+    ranked, n = positions_and_count(df.withColumn("_h", seeded_order(id_col, seed)),
+                                    ["_h", id_col], "_pos")
     n_train = floor(Fraction(n) * train_fraction)
-    ranked = global_positions(df.withColumn("_h", seeded_order(id_col, seed)),
-                              ["_h", id_col], "_pos")
     return ranked.withColumn("is_test", F.col("_pos") >= n_train).drop("_h", "_pos")
 
 

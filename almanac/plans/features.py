@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from almanac.functions.dates import calendar_columns, strict_date
 from almanac.operators.cleaning import clip_outliers_iqr
-from almanac.operators.positions import dense_ids, expanding_fold_column, global_positions
+from almanac.operators.positions import dense_ids, expanding_fold_column, positions_and_count
 from almanac.operators.windows import (add_days_since_nonzero, add_same_weekday_mean,
                                        lag_columns, level_ratio_columns, momentum_columns,
                                        rolling_columns, sequence_windows)
@@ -185,8 +185,7 @@ def feature_table_38(spark: SparkSession, root: str) -> DataFrame:
 
 def with_expanding_folds(rows: DataFrame, n_folds: int = 5) -> DataFrame:
     """Adds position (series-then-date order) and valid_fold for expanding-window validation."""
-    positioned = global_positions(rows, KEY, "position")
-    n = rows.count()
+    positioned, n = positions_and_count(rows, KEY, "position")
     return positioned.withColumn("valid_fold", expanding_fold_column("position", n, n_folds))
 
 
