@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from almanac.functions.keys import row_label
 from almanac.operators import lstm
-from almanac.operators.cleaning import minmax_scale
 from almanac.plans.contexts import context_last_dates
 from almanac.plans.models import check_inputs, finish
 from almanac.sources.contexts import clean_contexts
@@ -31,31 +30,40 @@ PRED_SCHEMA = "context string, store_menu string, step int, pred double"
 # Epochs of the forecasting method, and the reduced count used when the job runs
 # in the single-machine query suite.
 FULL_EPOCHS = 50
-QUICK_EPOCHS = 2
+QUICK_EPOCHS = 5
 
 
 def fit_series_models(panel: DataFrame, epochs: int, hidden: int = 64) -> DataFrame:
-    """One model row per series with at least N_IN + N_OUT rows."""
+    """One model row per series with at least N_IN + N_OUT rows.
+
+    The series' bounds and scaling are computed inside its group, so the
+    explicit repartition is the stage's only shuffle; with a fixed partition
+    count adaptive execution does not coalesce this compute-heavy stage.
+    """
     shape = lstm.LSTMShape(hidden=hidden, n_out=N_OUT)
-    counts = panel.groupBy("store_menu").agg(F.count(F.lit(1)).alias("_n"))
-    eligible = panel.join(counts.where(F.col("_n") >= N_IN + N_OUT), "store_menu", "left_semi")
-    scaled = minmax_scale(eligible).select("store_menu", "sale_date", "qty_scaled", "lo", "hi")
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        if len(pdf) < N_IN + N_OUT:
+            return pd.DataFrame({"store_menu": pd.Series([], dtype=object),
+                                 "lo": pd.Series([], dtype=float), "hi": pd.Series([], dtype=float),
+                                 "n_samples": pd.Series([], dtype="int64"),
+                                 "weights": pd.Series([], dtype=object)})
         pdf = pdf.sort_values("sale_date")
         key = pdf["store_menu"].iloc[0]
+        qty = pdf["qty"].to_numpy(dtype=float)
+        lo, hi = np.nanmin(qty) if np.isfinite(qty).any() else np.nan, \
+            np.nanmax(qty) if np.isfinite(qty).any() else np.nan
+        rng = 1.0 if not np.isfinite(hi - lo) or hi == lo else hi - lo
         # A missing day's value is taken as the series minimum (0 once scaled).
-        vals = pdf["qty_scaled"].fillna(0.0).to_numpy(dtype=float)
+        vals = np.nan_to_num((qty - lo) / rng, nan=0.0)
         x, y = lstm.windows(vals, N_IN, N_OUT)
         params = lstm.train(x, y, shape, lstm.key_seed(key), epochs=epochs)
-        return pd.DataFrame({"store_menu": [key], "lo": [pdf["lo"].iloc[0]],
-                             "hi": [pdf["hi"].iloc[0]], "n_samples": [len(x)],
+        return pd.DataFrame({"store_menu": [key], "lo": [lo], "hi": [hi], "n_samples": [len(x)],
                              "weights": [lstm.flatten(params, shape).tolist()]})
 
-    # An explicit partition count keeps adaptive execution from coalescing this
-    # small-input, compute-heavy stage into a few tasks.
     n = _task_count(panel)
-    return scaled.repartition(n, "store_menu").groupBy("store_menu").applyInPandas(fit, MODEL_SCHEMA)
+    return (panel.select("store_menu", "sale_date", "qty").repartition(n, "store_menu")
+            .groupBy("store_menu").applyInPandas(fit, MODEL_SCHEMA))
 
 
 def _task_count(df: DataFrame) -> int:
