@@ -35,14 +35,21 @@ class FourierMap:
     offsets: np.ndarray   # (D,)
 
     def columns(self, cols: list[str]) -> Column:
+        """The D features as one array: sqrt(2/D) * cos(w_k . x + b_k).
+
+        Written as a higher-order function over literal weight arrays, so the
+        expression stays small whatever D is.
+        """
         scale = math.sqrt(2.0 / len(self.offsets))
-        feats = []
-        for k in range(len(self.offsets)):
-            arg = F.lit(float(self.offsets[k]))
+        offsets = F.array(*[F.lit(float(v)) for v in self.offsets])
+        weights = [F.array(*[F.lit(float(v)) for v in self.weights[:, j]]) for j in range(len(cols))]
+
+        def feature(b, k):
+            arg = b
             for j, c in enumerate(cols):
-                arg = arg + F.lit(float(self.weights[k, j])) * F.col(c)
-            feats.append(F.lit(scale) * F.cos(arg))
-        return F.array(*feats)
+                arg = arg + F.get(weights[j], k) * F.col(c)
+            return F.lit(scale) * F.cos(arg)
+        return F.transform(offsets, feature)
 
 
 def pooled_variance(df: DataFrame, cols: list[str]) -> float:
@@ -80,10 +87,8 @@ class KernelSVM:
         staged = df.withColumn("_z", self.fmap.columns(self.cols))
         margins = {}
         for n, (a, b, coef, icpt) in enumerate(self.pairs):
-            m = F.lit(float(icpt))
-            for k, w in enumerate(coef):
-                m = m + F.lit(float(w)) * F.col("_z")[k]
-            margins[f"_m{n}"] = m
+            products = F.zip_with("_z", F.array(*[F.lit(float(w)) for w in coef]), lambda x, y: x * y)
+            margins[f"_m{n}"] = F.aggregate(products, F.lit(float(icpt)), lambda acc, x: acc + x)
         if margins:
             staged = staged.withColumns(margins)
         votes = F.array(*[F.when(F.col(f"_m{n}") > 0, F.lit(b)).otherwise(F.lit(a))
