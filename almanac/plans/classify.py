@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from almanac.operators.knn import nearest_neighbour
 from almanac.operators.splits import head_split, holdout_split, stratified_split
 from almanac.operators.svm import fit_kernel_svm
-from almanac.sources.specimen_lines import MEASUREMENTS, accepted_specimens, parse_cells
+from almanac.sources.specimen_lines import MEASUREMENTS, load_specimens, parse_cells
 from almanac.sources.tables import read_table
 from almanac.storage import table_path, write_table
 
@@ -90,8 +90,9 @@ def _save_svm(spark: SparkSession, model, path: str) -> None:
 
 def specimen_svm_job(spark: SparkSession, root: str, seed: int = 42,
                      n_features: int = 128) -> DataFrame:
-    """Uploaded CSVs -> typed rows -> stratified 70/30 split -> kernel SVM -> accuracy."""
-    rows = measured(accepted_specimens(spark, root)).where(
+    """Uploaded CSVs -> typed rows (rejected lines quarantined) -> stratified 70/30
+    split -> kernel SVM (model table written) -> accuracy."""
+    rows = measured(load_specimens(spark, root)).where(
         F.col("variety").isNotNull() & (F.col("variety") != ""))
     rows = rows.withColumn("row_id", F.concat_ws(":", "file_name", F.col("line_no").cast("string")))
     split = stratified_split(rows, "row_id", "variety", seed, Fraction(3, 10))
