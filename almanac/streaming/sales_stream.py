@@ -41,28 +41,73 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, table: str) -> DataFrame:
-    """Quarantine malformed rows and add the batch's latest rows per key to the table."""
+def upsert_batch(batch: DataFrame, batch_id: int, table: str, compact_every: int = 0) -> DataFrame:
+    """Quarantine malformed rows and add the batch's latest rows per key to the table.
+
+    With ``compact_every`` > 0, every that many batches the table is compacted
+    into a snapshot, so reads do not grow with the number of batches.
+    """
     _write_partition(quarantined_rows(batch), f"{table}/quarantine", batch_id)
     reduced = build_clean_panel(batch)
     _write_partition(reduced, f"{table}/log", batch_id)
+    if compact_every > 0 and (batch_id + 1) % compact_every == 0:
+        compact_panel(batch.sparkSession, table, batch_id)
     return reduced
 
 
-def current_panel(spark: SparkSession, table: str) -> DataFrame:
-    """The clean panel as of the last finished batch: latest received_at per key."""
+def _last_compaction(spark: SparkSession, table: str) -> int | None:
+    try:
+        marks = spark.read.parquet(f"{table}/compactions")
+    except Exception:   # no compaction has finished yet
+        return None
+    return marks.agg(F.max("upto")).first()[0]
+
+
+def compact_panel(spark: SparkSession, table: str, upto: int) -> None:
+    """Write the panel as of batch ``upto`` as a snapshot, then record it as finished.
+
+    The marker is written only after the snapshot commits; a crash in between
+    leaves readers on the previous snapshot plus the log, which is kept.
+    """
+    snapshot = _resolve(spark, table, upto)
+    snapshot.write.mode("overwrite").parquet(f"{table}/snapshot/upto={upto}")
+    (spark.createDataFrame([(upto,)], "upto long").write.mode("overwrite")
+     .parquet(f"{table}/compactions/mark={upto}"))
+
+
+def _resolve(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
     log = spark.read.parquet(f"{table}/log")
-    return (log.groupBy(*PANEL_KEY)
+    base = _last_compaction(spark, table)
+    if upto is not None:
+        log = log.where(F.col("batch") <= upto)
+        if base is not None and base > upto:
+            base = None
+    parts = log.select(*PANEL_KEY, "qty", "received_at")
+    if base is not None:
+        parts = (log.where(F.col("batch") > base).select(*PANEL_KEY, "qty", "received_at")
+                 .unionByName(spark.read.parquet(f"{table}/snapshot/upto={base}")
+                              .select(*PANEL_KEY, "qty", "received_at")))
+    return (parts.groupBy(*PANEL_KEY)
             .agg(F.max_by("qty", "received_at").alias("qty"),
                  F.max("received_at").alias("received_at"))
             .select("store_menu", "sale_date", "qty", "received_at"))
 
 
+def current_panel(spark: SparkSession, table: str) -> DataFrame:
+    """The clean panel as of the last finished batch: latest received_at per key.
+
+    Reads the newest finished snapshot and only the log batches after it
+    (the batch partition column prunes the rest).
+    """
+    return _resolve(spark, table)
+
+
 def start_panel_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                       files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                       files_per_batch: int = 1, available_now: bool = True,
+                       compact_every: int = 50) -> StreamingQuery:
     stream = read_sales_stream(spark, landing, files_per_batch)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: upsert_batch(df, bid, table)))
+              .foreachBatch(lambda df, bid: upsert_batch(df, bid, table, compact_every)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -42,3 +42,18 @@ def test_stream_restart_equals_batch(spark):
     assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, want_totals.collect()))
     late = got.where((F.col("store_menu") == "store0_menu0") & (F.col("sale_date") == dt.date(2024, 1, 1)))
     assert late.first().qty == 99.0
+
+
+def test_compacted_panel_equals_batch(spark):
+    rows = _rows()
+    raw = spark.createDataFrame(rows, SCHEMAS["menu_sales"])
+    base = tempfile.mkdtemp(prefix="almanac-stream-")
+    for k, chunk in enumerate((rows[:10], rows[10:20], rows[20:])):
+        spark.createDataFrame(chunk, SCHEMAS["menu_sales"]).write.parquet(f"{base}/landing/k={k}")
+    q = sales_stream.start_panel_stream(spark, f"{base}/landing", f"{base}/p", f"{base}/ck",
+                                        compact_every=2)
+    q.awaitTermination()
+    assert spark.read.parquet(f"{base}/p/compactions").count() >= 1   # one per two batches
+    got = sales_stream.current_panel(spark, f"{base}/p")
+    want = build_clean_panel(raw)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
