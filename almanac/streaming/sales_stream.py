@@ -7,7 +7,8 @@ per (store_menu, sale_date), and upserted into the clean table.
 
 The clean table is merge-on-read: each batch writes its reduced rows as its
 own ``batch=<id>`` partition, and readers resolve the latest ``received_at``
-per key across partitions. Because a batch id always overwrites its own
+per key across partitions. Periodic compaction folds the partitions into a
+snapshot, so readers only merge the snapshot with the batches after it. Because a batch id always overwrites its own
 partition and "latest wins" is order-free, a batch replayed after a crash or
 restart changes nothing; the stream checkpoint records which batches are
 done, so a restart resumes without losing or repeating rows.
