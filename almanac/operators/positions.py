@@ -1,10 +1,11 @@
 """Global row positions in a total order, computed without a single-task window.
 
 A window with no partitioning would move every row into one task. Instead the
-rows are range-partitioned and sorted on the ordering columns, written once to
-a reliable checkpoint (so every later pass sees identical partitions), and each
-row's position is its partition's offset plus its index inside the partition.
-Only one count per partition reaches the driver.
+rows are range-partitioned and sorted on the ordering columns, tagged with
+their partition and in-partition index, and checkpointed once to the shared
+folder (so every later pass sees the same tags); each row's position is its
+partition's offset plus its index inside the partition. Only one count per
+partition reaches the driver.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ def positions_and_count(df: DataFrame, order_cols: list, out: str = "position",
     """global_positions and the row count, which the per-partition counts give for free."""
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The id is stored by the checkpoint, so later plans over it stay deterministic
-    # (and can match cached data).
+    # The id is stored with the rows, so later plans over them are deterministic
+    # and the partition index travels inside the id itself.
     tagged = materialize(df.repartitionByRange(n_parts, *order_cols)
                          .sortWithinPartitions(*order_cols)
                          .withColumn("_mid", F.monotonically_increasing_id()))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -54,7 +55,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of df with a reliable checkpoint in the shared folder.
 
     The checkpoint keeps df's partitioning and in-partition order, and its
-    files outlive any single executor.
+    files outlive any single executor. df is persisted while the checkpoint
+    is taken, so writing the checkpoint files reads the computed rows instead
+    of running the plan a second time.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
