@@ -29,6 +29,9 @@ from pyspark.sql import functions as F
 from almanac.storage import materialize
 
 
+ROWS_PER_TASK = 200_000
+
+
 @dataclass
 class FourierMap:
     weights: np.ndarray   # (D, d)
@@ -121,6 +124,9 @@ def fit_kernel_svm(train: DataFrame, cols: list[str], label: str, c: float = 1.0
                 .select("_y", "features"))
     featured = materialize(featured)
     counts = {int(r["_y"]): int(r["count"]) for r in featured.groupBy("_y").count().collect()}
+    # Each solver iteration is one Spark job; small inputs need few tasks per job.
+    tasks = max(1, min(featured.rdd.getNumPartitions(), -(-sum(counts.values()) // ROWS_PER_TASK)))
+    featured = featured.coalesce(tasks)
 
     def fit_pair(pair):
         a, b = pair
