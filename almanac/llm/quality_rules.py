@@ -16,7 +16,7 @@ from almanac.llm.tasks import broadcast_if_small
 
 BUCKETS = 1 << 16
 PSEUDO_COUNT = 20.0
-THRESHOLD = -0.1
+THRESHOLD = -0.12
 REPEAT_WINDOW = 5
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
@@ -29,69 +29,73 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _words(text: Column) -> Column:
-    return F.filter(F.split(F.translate(text, OTHER_SPACES, " " * len(OTHER_SPACES)), " "),
-                    lambda w: w != "")
+def _one_space(text: Column) -> Column:
+    """text with every white-space character as a plain space."""
+    for space in OTHER_SPACES:
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return text
 
 
-def _repeated_words(words: Column) -> Column:
-    """Words that lie in a window of five words found twice or more in the text."""
-    size = F.size(words)
-    follow = [F.slice(words, k + 1, F.greatest(size - (REPEAT_WINDOW - 1), F.lit(0)))
-              for k in range(REPEAT_WINDOW)]
-    windows = F.transform(F.arrays_zip(*[f.alias(f"w{k}") for k, f in enumerate(follow)]),
-                          lambda w: F.xxhash64(w))
+def _word_hashes(text: Column) -> Column:
+    words = F.filter(F.split(_one_space(text), " "), lambda w: w != "")
+    return F.transform(words, lambda w: F.xxhash64(w))
 
-    def covered(sorted_windows: Column) -> Column:
-        # Equal windows are neighbours in the sorted array: keep the places of those with a twin.
-        last = F.size(sorted_windows) - 1
-        twins = F.filter(
-            F.transform(sorted_windows, lambda w, i: F.when(
-                ((i > 0) & (sorted_windows[F.greatest(i - 1, F.lit(0))]["h"] == w["h"]))
-                | ((i < last) & (sorted_windows[F.least(i + 1, last)]["h"] == w["h"])), w["i"])),
-            lambda i: i.isNotNull())
-        total = F.aggregate(
-            F.array_sort(twins), F.struct(F.lit(0).alias("n"), F.lit(-REPEAT_WINDOW).alias("at")),
-            lambda acc, i: F.struct(
-                (acc["n"] + F.least(i - acc["at"], F.lit(REPEAT_WINDOW))).alias("n"), i.alias("at")))
-        return total["n"]
 
-    def count(hashes: Column) -> Column:
-        placed = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(
-            _let(placed, covered))
+def _rows_of_two(left: Column, right: Column) -> Column:
+    return F.zip_with(left, right, lambda a, b: F.xxhash64(a, b))
 
-    return _let(windows, count)
+
+def with_word_hashes(docs: DataFrame) -> DataFrame:
+    """Add singles and pairs: hashes of all words and of all pairs of neighbouring words."""
+    docs = docs.withColumn("singles", _word_hashes(F.coalesce("text", F.lit(""))))
+    pairs = F.greatest(F.size("singles") - 1, F.lit(0))
+    return docs.withColumn(
+        "pairs", _rows_of_two(F.slice("singles", 1, pairs), F.slice("singles", 2, pairs)))
+
+
+def _covered(sorted_windows: Column) -> Column:
+    """Words in windows with a twin; equal windows are neighbours in the sorted array."""
+    last = F.size(sorted_windows) - 1
+    twins = F.filter(
+        F.transform(sorted_windows, lambda w, i: F.when(
+            ((i > 0) & (sorted_windows[F.greatest(i - 1, F.lit(0))]["h"] == w["h"]))
+            | ((i < last) & (sorted_windows[F.least(i + 1, last)]["h"] == w["h"])), w["i"])),
+        lambda i: i.isNotNull())
+    total = F.aggregate(
+        F.array_sort(twins), F.struct(F.lit(0).alias("n"), F.lit(-REPEAT_WINDOW).alias("at")),
+        lambda acc, i: F.struct(
+            (acc["n"] + F.least(i - acc["at"], F.lit(REPEAT_WINDOW))).alias("n"), i.alias("at")))
+    return total["n"]
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
-    """Add words (array), n_words and the base measures to docs; a null text has no words."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda x: F.trim(F.translate(x, OTHER_SPACES, "")) != "")
+    """Add n_words and the base measures to docs with word hashes; a null text has no words."""
+    text = F.coalesce("text", F.lit(""))
+    no_space = F.replace(_one_space(text), F.lit(" "), F.lit(""))
+    no_symbol = text
+    for symbol in SYMBOLS:
+        no_symbol = F.replace(no_symbol, F.lit(symbol), F.lit(""))
+    windows = F.greatest(F.size("singles") - (REPEAT_WINDOW - 1), F.lit(0))
+    fours = _rows_of_two(F.slice("pairs", 1, windows), F.slice("pairs", 3, windows))
+    placed = F.array_sort(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     return (
-        docs.withColumn("words", _words(text))
-        .withColumn("n_words", F.size("words").cast("long"))
-        .withColumn("word_chars", F.length(F.array_join("words", "")).cast("long"))
-        .withColumn("n_symbols", (F.octet_length(text)
-                                  - F.octet_length(F.translate(text, SYMBOLS, ""))).cast("long"))
-        .withColumn("n_dup_lines",
-                    _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"))
-        .withColumn("n_repeat_words", _repeated_words(F.col("words")).cast("long"))
+        docs.withColumn("windows", _rows_of_two(fours, F.slice("singles", REPEAT_WINDOW, windows)))
+        .withColumn("lines", F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
+        .withColumn("n_words", F.size("singles").cast("long"))
+        .withColumn("word_chars", F.length(no_space).cast("long"))
+        .withColumn("n_symbols", (F.octet_length(text) - F.octet_length(no_symbol)).cast("long"))
+        .withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"))
+        .withColumn("n_repeat_words", F.when(
+            F.size(F.array_distinct("windows")) == F.size("windows"), F.lit(0))
+            .otherwise(_let(placed, _covered)).cast("long"))
         .withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | (
             100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
+        .drop("windows", "lines")
     )
 
 
-def _grams(words: Column) -> Column:
-    """Bucket numbers of all single words and all pairs of neighbouring words."""
-    def both(w: Column) -> Column:
-        pairs = F.greatest(F.size(w) - 1, F.lit(0))
-        return F.concat(
-            F.transform(w, lambda a: F.pmod(F.xxhash64(a), F.lit(BUCKETS)).cast("int")),
-            F.zip_with(F.slice(w, 1, pairs), F.slice(w, 2, pairs),
-                       lambda a, b: F.pmod(F.xxhash64(a, b), F.lit(BUCKETS)).cast("int")))
-
-    return _let(words, both)
+def _bucket(hashed: Column) -> Column:
+    return hashed.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
 
 
 def ratio_table(spark: SparkSession, docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
@@ -102,7 +106,8 @@ def ratio_table(spark: SparkSession, docs: DataFrame, trusted_ids: DataFrame) ->
     """
     marked = docs.select("doc_id", "text").join(
         broadcast_if_small(trusted_ids.withColumn("trusted", F.lit(1))), "doc_id", "left")
-    grams = marked.select("trusted", F.explode(_grams(_words(F.col("text")))).alias("bucket"))
+    grams = with_word_hashes(marked).select("trusted", F.explode(F.concat("singles", "pairs")).alias("gram"))
+    grams = grams.select("trusted", _bucket(F.col("gram")).alias("bucket"))
     counts = (
         grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("good"))
         .unionByName(spark.range(BUCKETS).select(
@@ -126,14 +131,15 @@ def score_quality(spark: SparkSession, docs: DataFrame, trusted_ids: DataFrame,
     """
     ratios = ratio_table(spark, docs, trusted_ids).scalar()
     total = _let(F.col("ratios"), lambda r: F.aggregate(
-        _grams(F.col("words")), F.lit(0.0), lambda acc, b: acc + F.get(r, b)))
+        "pairs", F.aggregate("singles", F.lit(0.0), lambda acc, h: acc + F.get(r, _bucket(h))),
+        lambda acc, h: acc + F.get(r, _bucket(h))))
     n_grams = F.greatest(2 * F.col("n_words") - 1, F.lit(1))
     return (
-        text_measures(docs)
+        text_measures(with_word_hashes(docs))
         .withColumn("ratios", ratios)
         .withColumn("llr", total / n_grams)
         .withColumn("kept", ~F.col("base_failed") & (F.col("llr") >= threshold))
-        .drop("words", "ratios"))
+        .drop("singles", "pairs", "ratios"))
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
