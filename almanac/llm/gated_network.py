@@ -53,42 +53,71 @@ def unflatten(values: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+    """The logistic function; x is overwritten."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
+    return x
 
 
 def step(net: dict[str, np.ndarray], state: np.ndarray, word: np.ndarray):
     """The next state, and the gate values that the way back needs."""
-    given, kept = net["input"][word], state @ net["recurrent"]
+    given, kept = np.take(net["input"], word, axis=0), state @ net["recurrent"]
     gates = _squash(given[:, :2 * STATE] + kept[:, :2 * STATE])
-    keep, use = gates[:, :STATE], gates[:, STATE:]
-    fresh = np.tanh(given[:, 2 * STATE:] + use * kept[:, 2 * STATE:])
-    return fresh + keep * (state - fresh), (keep, use, fresh, kept[:, 2 * STATE:])
+    keep, use, kept = gates[:, :STATE], gates[:, STATE:], kept[:, 2 * STATE:]
+    fresh = use * kept
+    fresh += given[:, 2 * STATE:]
+    np.tanh(fresh, out=fresh)
+    after = state - fresh
+    after *= keep
+    after += fresh
+    return after, (keep, use, fresh, kept)
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+def softmax(x: np.ndarray) -> np.ndarray:
+    """Probabilities from scores, row by row; x is overwritten."""
+    x -= x.max(axis=1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(axis=1, keepdims=True)
+    return x
+
+
+def _scores(states: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    x = states @ weights.T
+    x += bias
+    return x
+
+
+def log_pick(x: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """Log of softmax(x) at one column of each row; x is overwritten."""
+    if not len(x):
+        return np.zeros(0, x.dtype)
+    highest = x.max()
+    if highest > 60 or highest < -60:
+        x -= x.max(axis=1, keepdims=True)
+    picked = x[np.arange(len(x)), column]
+    return picked - np.log(np.exp(x, out=x).sum(axis=1))
 
 
 def log_likelihood(net: dict[str, np.ndarray], states: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Natural log-probability of each target word (OTHER for all others) after each state."""
     group = target // CLASS_WORDS
-    rows = np.arange(len(target))
-    out = log_softmax(states @ net["class"].T + net["class_bias"])[rows, group].astype(np.float64)
+    out = log_pick(_scores(states, net["class"], net["class_bias"]), group).astype(np.float64)
     order = np.argsort(group, kind="stable")
     borders = np.searchsorted(group[order], np.arange(CLASSES + 1))
     for k in range(CLASSES):
         own = order[borders[k]:borders[k + 1]]
         if len(own):
-            inside = log_softmax(states[own] @ net["word"][k].T + net["word_bias"][k])
-            out[own] += inside[np.arange(len(own)), target[own] - k * CLASS_WORDS]
+            inside = _scores(states[own], net["word"][k], net["word_bias"][k])
+            out[own] += log_pick(inside, target[own] - k * CLASS_WORDS)
     return out
 
 
 def _output_slopes(net, states, target, slopes):
     """Slope of the loss by each state; adds the output weights' slopes to slopes."""
     group = target // CLASS_WORDS
-    p = np.exp(log_softmax(states @ net["class"].T + net["class_bias"]))
+    p = softmax(_scores(states, net["class"], net["class_bias"]))
     p[np.arange(len(target)), group] -= 1
     slopes["class"], slopes["class_bias"] = p.T @ states, p.sum(axis=0)
     back = p @ net["class"]
@@ -99,7 +128,7 @@ def _output_slopes(net, states, target, slopes):
     for k in range(CLASSES):
         own = order[borders[k]:borders[k + 1]]
         if len(own):
-            p = np.exp(log_softmax(states[own] @ net["word"][k].T + net["word_bias"][k]))
+            p = softmax(_scores(states[own], net["word"][k], net["word_bias"][k]))
             p[np.arange(len(own)), target[own] - k * CLASS_WORDS] -= 1
             slopes["word"][k], slopes["word_bias"][k] = p.T @ states[own], p.sum(axis=0)
             back[own] += p @ net["word"][k]

@@ -29,7 +29,7 @@ from almanac.storage import fresh_path, materialize, write_table
 HEAD = 400_000
 STRETCH = 64
 ROUNDS = 2
-TEXTS_AT_ONCE = 64
+TEXTS_AT_ONCE = 160
 LANES = 384
 SCORE_STEPS = 32
 SCORE_BYTES = 12 << 20
@@ -60,10 +60,18 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(found.view(np.int64)), pa.array(np.bincount(codes, minlength=len(found)))], ["word", "n"])
 
 
+def head_limit(counts: DataFrame, size: int = HEAD) -> int:
+    """The least count that at most size words reach."""
+    words = counts.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
+    fits = words["n"][words["words"].cumsum() <= size]
+    return int(fits.min()) if len(fits) else int(words["n"].max()) + 1 if len(words) else 1
+
+
 class Vocabulary:
     """The most frequent words: their counts and their numbers in the network."""
 
     def __init__(self, head: pd.DataFrame):
+        head = head.sort_values(["n", "word"], ascending=[False, True])
         words, counts = head["word"].to_numpy(np.int64).view(np.uint64), head["n"].to_numpy(np.float64)
         order = np.argsort(words)
         self.words = np.append(words[order], np.uint64(2 ** 64 - 1))
@@ -183,9 +191,12 @@ def text_likelihoods(net: dict[str, np.ndarray], numbers: np.ndarray, borders: n
         for now in range(t, min(t + SCORE_STEPS, int(length[0]))):
             active = int(np.searchsorted(-length, -now, "left"))
             place = start[:active] + now
-            state = state[:active] * ~fresh[place][:, None]
+            state = state[:active]
+            begun = np.flatnonzero(fresh[place])
+            if len(begun):
+                state[begun] = 0
             state, _ = G.step(net, state, given[place])
-            states.append(state)
+            states.append(state.copy())
             places.append(place)
         place = np.concatenate(places)
         total += np.bincount(text[place], G.log_likelihood(net, np.concatenate(states), targets[place]),
@@ -233,7 +244,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, is_training) -> DataFrame:
     training = docs.where(F.coalesce(is_training, F.lit(True))).select("text")
     counts = materialize(training.mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-    vocabulary = Vocabulary(counts.orderBy(F.desc("n"), "word").limit(HEAD).toPandas())
+    vocabulary = Vocabulary(counts.where(F.col("n") >= head_limit(counts)).toPandas())
     top = vocabulary.top
     other = size["tokens"] - float(top.sum())
     path = fresh_path(spark, "stretches")
