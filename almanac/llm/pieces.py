@@ -14,7 +14,7 @@ import pandas as pd
 
 from almanac.llm.words import Words
 
-MOST_UNITS = 1_500_000
+MOST_UNITS = 1_000_000
 
 
 class UnitCache:
@@ -25,41 +25,52 @@ class UnitCache:
         self._clear()
 
     def _clear(self) -> None:
-        self._place: dict[int, int] = {}
+        # Hashes in ascending order, and the row in which each one's values stand.
+        self._hashes = np.zeros(0, np.uint64)
+        self._rows = np.zeros(0, np.int64)
         self._start = np.zeros(1 << 16, np.int64)
         self._size = np.zeros(1 << 16, np.int64)
         self._flat = np.zeros(1 << 18, np.int32)
         self._used = 0
 
-    def _append(self, keys: list[int], values: list[np.ndarray]) -> None:
+    def _append(self, hashes: np.ndarray, values: list[np.ndarray]) -> None:
         sizes = np.fromiter(map(len, values), np.int64, len(values))
-        first, total = len(self._place), int(sizes.sum())
-        while first + len(keys) > len(self._start):
+        first, total = len(self._hashes), int(sizes.sum())
+        while first + len(hashes) > len(self._start):
             self._start, self._size = (np.resize(x, 2 * len(x)) for x in (self._start, self._size))
         while self._used + total > len(self._flat):
             self._flat = np.resize(self._flat, 2 * len(self._flat))
         if values:
             self._flat[self._used:self._used + total] = np.concatenate(values)
-        self._start[first:first + len(keys)] = self._used + np.cumsum(sizes) - sizes
-        self._size[first:first + len(keys)] = sizes
+        self._start[first:first + len(hashes)] = self._used + np.cumsum(sizes) - sizes
+        self._size[first:first + len(hashes)] = sizes
         self._used += total
-        self._place.update(zip(keys, range(first, first + len(keys))))
+        all_hashes = np.concatenate([self._hashes, hashes])
+        order = np.argsort(all_hashes, kind="stable")
+        self._hashes = all_hashes[order]
+        self._rows = np.concatenate([self._rows, np.arange(first, first + len(hashes))])[order]
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """Row of each hash, -1 for an unknown one."""
+        if not len(self._hashes):
+            return np.full(len(hashes), -1)
+        at = np.minimum(np.searchsorted(self._hashes, hashes), len(self._hashes) - 1)
+        return np.where(self._hashes[at] == hashes, self._rows[at], -1)
 
     def look_up(self, data: np.ndarray, units: Words) -> tuple[np.ndarray, np.ndarray]:
         """Number of values of each unit, and the values of all units one after the other."""
-        if len(self._place) > MOST_UNITS or self._used > 8 * MOST_UNITS:
+        if len(self._hashes) > MOST_UNITS or self._used > 8 * MOST_UNITS:
             self._clear()
         codes, distinct = pd.factorize(units.hash)
-        keys = distinct.tolist()
-        places = np.fromiter((self._place.get(k, -1) for k in keys), np.int64, len(keys))
+        places = self._find(distinct)
         new = np.flatnonzero(places < 0)
         if len(new):
-            example = np.zeros(len(keys), np.int64)
+            example = np.zeros(len(distinct), np.int64)
             example[codes[::-1]] = np.arange(len(codes))[::-1]
             raw = data.tobytes()
             spans = zip(units.start[example[new]].tolist(), units.end[example[new]].tolist())
-            places[new] = np.arange(len(self._place), len(self._place) + len(new))
-            self._append([keys[i] for i in new.tolist()], self._encode([raw[a:b] for a, b in spans]))
+            places[new] = np.arange(len(self._hashes), len(self._hashes) + len(new))
+            self._append(distinct[new], self._encode([raw[a:b] for a, b in spans]))
         rows = places[codes]
         sizes = self._size[rows]
         ends = np.cumsum(sizes)
