@@ -30,7 +30,6 @@ PRED_SCHEMA = "context string, store_menu string, step int, pred double"
 # Epochs of the forecasting method, and the reduced count used when the job runs
 # in the single-machine query suite.
 FULL_EPOCHS = 50
-QUICK_EPOCHS = 5
 
 
 def fit_series_models(panel: DataFrame, epochs: int, hidden: int = 64) -> DataFrame:
@@ -97,7 +96,7 @@ def predict_contexts(tails: DataFrame, models: DataFrame, hidden: int = 64) -> D
             .applyInPandas(predict, PRED_SCHEMA))
 
 
-def forecast_sequence_lstm(spark: SparkSession, root: str, epochs: int = QUICK_EPOCHS) -> DataFrame:
+def forecast_sequence_lstm(spark: SparkSession, root: str, epochs: int = FULL_EPOCHS) -> DataFrame:
     check_inputs(spark, root)
     model_path = table_path(spark, "models", "sequence_lstm")
     write_table(fit_series_models(clean_panel(spark, root), epochs), model_path)

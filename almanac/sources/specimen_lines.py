@@ -47,7 +47,7 @@ def parse_specimen_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def _measure(cell: F.Column) -> F.Column:
     t = F.trim(cell)
-    return F.when((t == "") | (t == "NA"), F.lit(None).cast("double")).otherwise(t.cast("double"))
+    return F.when((t == "") | (t == "NA"), F.lit(None).cast("double")).otherwise(t.try_cast("double"))
 
 
 def _measure_ok(cell: F.Column) -> F.Column:

@@ -7,8 +7,6 @@ missing column and lets Catalyst prune and push filters into the scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -67,12 +65,14 @@ def table_location(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a raw table with its declared schema; fail early when it is missing."""
+    """Read a raw table with its declared schema; fail early when it or a column is missing.
+
+    The names are compared in the files' own schema: with a declared one, Spark
+    would read a missing column as nulls.
+    """
     path = table_location(root, name)
-    if "://" not in path and not os.path.exists(path):
-        raise FileNotFoundError(f"input table {name!r} not found at {path}")
-    df = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return df
+    require_columns(spark.read.parquet(path), SCHEMAS[name].names, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def require_columns(df: DataFrame, columns: list[str], what: str) -> None:

@@ -29,6 +29,11 @@ from almanac.sources.sales import PANEL_KEY, build_clean_panel, quarantined_rows
 from almanac.sources.tables import SCHEMAS
 
 
+COMPACT_EVERY = 50
+PANEL_LOG = "store_menu string, sale_date date, qty double, received_at timestamp_ntz, batch long"
+TOTALS_LOG = "store string, sale_date date, total_qty double, n_series long, batch long"
+
+
 def read_sales_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """menu_sales files as a stream with the declared schema, oldest files first."""
     return (spark.readStream.schema(SCHEMAS["menu_sales"])
@@ -77,11 +82,11 @@ def compact_panel(spark: SparkSession, table: str, upto: int) -> None:
 
 
 def _resolve(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
-    log = spark.read.parquet(f"{table}/log")
+    log = spark.read.schema(PANEL_LOG).parquet(f"{table}/log")
     base = _last_compaction(spark, table)
     if upto is not None:
         log = log.where(F.col("batch") <= upto)
-        if base is not None and base > upto:
+        if base is not None and base >= upto:
             base = None
     parts = log.select(*PANEL_KEY, "qty", "received_at")
     if base is not None:
@@ -105,7 +110,7 @@ def current_panel(spark: SparkSession, table: str) -> DataFrame:
 
 def start_panel_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
                        files_per_batch: int = 1, available_now: bool = True,
-                       compact_every: int = 50) -> StreamingQuery:
+                       compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     stream = read_sales_stream(spark, landing, files_per_batch)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, bid: upsert_batch(df, bid, table, compact_every)))
@@ -119,10 +124,15 @@ def store_totals(panel: DataFrame) -> DataFrame:
 
 
 def update_totals(batch: DataFrame, batch_id: int, table: str) -> None:
-    """Upsert the batch into the panel, then refresh totals of the (store, day) keys it touched."""
-    reduced = upsert_batch(batch, batch_id, f"{table}/panel")
+    """Upsert the batch into the panel, then refresh totals of the (store, day) keys it touched.
+
+    Only the days between the batch's first and last are read from the panel.
+    """
+    reduced = upsert_batch(batch, batch_id, f"{table}/panel", COMPACT_EVERY)
     touched = reduced.select(store_of("store_menu").alias("store"), "sale_date").distinct()
-    panel = current_panel(batch.sparkSession, f"{table}/panel")
+    days = reduced.agg(F.min("sale_date").alias("first"), F.max("sale_date").alias("last")).first()
+    panel = current_panel(batch.sparkSession, f"{table}/panel").where(
+        F.col("sale_date").between(F.lit(days["first"]), F.lit(days["last"])))
     fresh = (panel.withColumn("store", store_of("store_menu"))
              .join(touched, ["store", "sale_date"], "left_semi"))
     _write_partition(store_totals(fresh), f"{table}/totals", batch_id)
@@ -139,7 +149,7 @@ def start_totals_stream(spark: SparkSession, landing: str, table: str, checkpoin
 
 def current_totals(spark: SparkSession, table: str) -> DataFrame:
     """Store totals as of the last finished batch: each key's row from its latest batch."""
-    log = spark.read.parquet(f"{table}/totals")
+    log = spark.read.schema(TOTALS_LOG).parquet(f"{table}/totals")
     latest = (log.groupBy("store", "sale_date")
               .agg(F.max_by(F.struct("total_qty", "n_series"), "batch").alias("t")))
     return latest.select("store", "sale_date", F.col("t.total_qty").alias("total_qty"),

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from almanac.operators.cleaning import minmax_scale
 from almanac.operators.encoding import decode, encode, minmax_inverse
+from almanac.sources.contexts import build_clean_contexts
 from almanac.sources.csv_files import read_context_files, read_csv, SALES_CSV_SCHEMA
 from almanac.sources.submission import align_to_template, write_wide_csv
+from almanac.sources.tables import read_table
 
 
 def test_context_files_are_tagged(spark):
@@ -20,7 +22,6 @@ def test_context_files_are_tagged(spark):
     for k in (0, 3):
         with open(os.path.join(folder, f"TEST_{k:02d}.csv"), "w", encoding="utf-8") as fh:
             fh.write("sale_date,store_menu,qty\n2024-01-01,a_b,1.5\n2024-01-02,a_b,\n")
-    from almanac.sources.contexts import build_clean_contexts
     raw = read_context_files(spark, folder)
     known = spark.createDataFrame([("a_b",)], "store_menu string")
     got = sorted((r.context, r.sale_date, r.qty, r.known)
@@ -76,3 +77,10 @@ def test_encode_decode_and_inverse_scale(spark):
     scaled = minmax_scale(panel)
     restored = scaled.select(minmax_inverse(F.col("qty_scaled"), F.col("lo"), F.col("hi")).alias("q"), "qty")
     assert all(abs(r.q - r.qty) < 1e-12 for r in restored.collect())
+
+
+def test_missing_column_is_reported_before_any_work(spark, tmp_path):
+    spark.range(3).selectExpr("'2024-01-01' sale_date", "'a_b' store_menu").write.parquet(
+        str(tmp_path / "menu_sales.parquet"))
+    with pytest.raises(ValueError, match="qty"):
+        read_table(spark, str(tmp_path), "menu_sales")

@@ -57,3 +57,17 @@ def test_compacted_panel_equals_batch(spark):
     got = sales_stream.current_panel(spark, f"{base}/p")
     want = build_clean_panel(raw)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_first_batch_of_malformed_dates_and_replayed_compaction(spark, tmp_path):
+    table = str(tmp_path / "totals")
+    stamp = dt.datetime(2024, 1, 2)
+    bad = spark.createDataFrame([("2024/01/01", "a_x", 1.0, stamp)], SCHEMAS["menu_sales"])
+    good = spark.createDataFrame([("2024-01-01", "a_x", 2.0, stamp)], SCHEMAS["menu_sales"])
+    sales_stream.update_totals(bad, 0, table)
+    assert sales_stream.current_totals(spark, table).count() == 0
+    sales_stream.update_totals(good, 1, table)
+    for _ in range(2):
+        sales_stream.compact_panel(spark, f"{table}/panel", 1)
+    assert [r.qty for r in sales_stream.current_panel(spark, f"{table}/panel").collect()] == [2.0]
+    assert [r.total_qty for r in sales_stream.current_totals(spark, table).collect()] == [2.0]
