@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from almanac.llm import words as W
-from almanac.llm.pieces import UnitCache
+from almanac.llm.pieces import UnitCache, stacked
 from almanac.llm.tasks import key_runs
 from almanac.storage import fresh_path, write_table
 
@@ -32,6 +32,7 @@ QUERY_TERMS = 12
 NEIGHBOURS = 24
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 END_ID = 0
+ENCODED_AT_ONCE = 20_000
 
 STAGED = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary, slot long")
 PACKED = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -58,10 +59,32 @@ def unicode_white(data: np.ndarray) -> np.ndarray:
 def _cached_ids(path: str) -> UnitCache:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-
-    def encode(found: list[bytes]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(
-            [u.decode("utf-8", "replace") for u in found], add_special_tokens=False)]
+    # Bytes of each id: byte-level pieces have a character per byte.
+    widths = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for piece, i in tokenizer.get_vocab().items():
+        widths[i] = len(piece)
+
+    def ids_of(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    def encode(found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        # Units with white space before and none after don't affect each other: many make one text.
+        texts = [u.decode() for u in found]
+        free = np.array([u[0] in b" \t\n\v\f\r" and not t.isspace() for u, t in zip(found, texts)], bool)
+        joined, others = np.flatnonzero(free), np.flatnonzero(~free)
+        sizes, flat = np.zeros(len(found), np.int64), []
+        for first in range(0, len(joined), ENCODED_AT_ONCE):
+            part = joined[first:first + ENCODED_AT_ONCE]
+            ids = np.array(ids_of("".join([texts[i] for i in part])), np.int32)
+            ends = np.cumsum([len(found[i]) for i in part])
+            sizes[part] = np.diff(np.searchsorted(np.cumsum(widths[ids]), ends), prepend=-1)
+            flat.append(ids)
+        sizes[others], rest = stacked([ids_of(texts[i]) for i in others])
+        order = np.concatenate([joined, others])
+        starts = np.zeros(len(found), np.int64)
+        starts[order] = np.cumsum(sizes[order]) - sizes[order]
+        at = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+        return sizes, np.concatenate([*flat, rest])[at]
 
     return UnitCache(encode)
 
@@ -79,7 +102,7 @@ def document_ids(column: pa.Array, tokenizer_path: str) -> tuple[np.ndarray, np.
 def _cut(tokenizer_path: str, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base, row = TaskContext.get().partitionId() << 36, 0
-        for batch in W.slices(batches, "text"):
+        for batch in W.slices(batches, "text", 4 << 20):
             ids, borders = document_ids(batch.column("text"), tokenizer_path)
             total = np.diff(borders)
             pieces = -(-total // window)

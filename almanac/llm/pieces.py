@@ -8,6 +8,7 @@ worker needs to encode a unit only the first time it meets it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -17,10 +18,16 @@ from almanac.llm.words import Words
 MOST_UNITS = 1_000_000
 
 
+def stacked(values: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The lists' lengths, and their items one after the other."""
+    sizes = np.fromiter(map(len, values), np.int64, len(values))
+    return sizes, np.fromiter(chain.from_iterable(values), np.int32, int(sizes.sum()))
+
+
 class UnitCache:
-    """Integer arrays of any length by unit hash; encode maps a list of bytes to such arrays."""
+    """Integer arrays of any length by unit hash; encode maps a list of units to stacked arrays."""
 
-    def __init__(self, encode: Callable[[list[bytes]], list[np.ndarray]]):
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]):
         self._encode = encode
         self._clear()
 
@@ -33,15 +40,13 @@ class UnitCache:
         self._flat = np.zeros(1 << 18, np.int32)
         self._used = 0
 
-    def _append(self, hashes: np.ndarray, values: list[np.ndarray]) -> None:
-        sizes = np.fromiter(map(len, values), np.int64, len(values))
-        first, total = len(self._hashes), int(sizes.sum())
+    def _append(self, hashes: np.ndarray, sizes: np.ndarray, values: np.ndarray) -> None:
+        first, total = len(self._hashes), len(values)
         while first + len(hashes) > len(self._start):
             self._start, self._size = (np.resize(x, 2 * len(x)) for x in (self._start, self._size))
         while self._used + total > len(self._flat):
             self._flat = np.resize(self._flat, 2 * len(self._flat))
-        if values:
-            self._flat[self._used:self._used + total] = np.concatenate(values)
+        self._flat[self._used:self._used + total] = values
         self._start[first:first + len(hashes)] = self._used + np.cumsum(sizes) - sizes
         self._size[first:first + len(hashes)] = sizes
         self._used += total
@@ -70,7 +75,7 @@ class UnitCache:
             raw = data.tobytes()
             spans = zip(units.start[example[new]].tolist(), units.end[example[new]].tolist())
             places[new] = np.arange(len(self._hashes), len(self._hashes) + len(new))
-            self._append(distinct[new], self._encode([raw[a:b] for a, b in spans]))
+            self._append(distinct[new], *self._encode([raw[a:b] for a, b in spans]))
         rows = places[codes]
         sizes = self._size[rows]
         ends = np.cumsum(sizes)

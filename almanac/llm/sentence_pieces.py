@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from almanac.llm import words as W
-from almanac.llm.pieces import UnitCache
+from almanac.llm.pieces import UnitCache, stacked
 from almanac.llm.tasks import key_runs
 from almanac.storage import fresh_path, write_table
 
@@ -66,7 +66,7 @@ class PieceModel:
                 self.scores[i] = lowest
                 self.table.setdefault(self.bytes[i], (lowest, i))
         self.longest = max(map(len, self.table))
-        self.cache = UnitCache(lambda found: [np.array(self.best_split(u), np.int32) for u in found])
+        self.cache = UnitCache(lambda found: stacked([self.best_split(u) for u in found]))
         lengths = np.array([len(b) for b in self.bytes])
         self.flat, self.lengths = np.frombuffer(b"".join(self.bytes), np.uint8), lengths
         self.starts = np.cumsum(lengths) - lengths

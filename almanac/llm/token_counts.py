@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.llm import words as W
-from almanac.llm.pieces import UnitCache
+from almanac.llm.pieces import UnitCache, stacked
 
 STUCK = -1
 
@@ -96,7 +96,7 @@ def read_vocabulary(path: str) -> list[bytes]:
 @lru_cache(maxsize=1)
 def _cached_counts(path: str) -> UnitCache:
     automaton = LongestMatch(read_vocabulary(path))
-    return UnitCache(lambda found: [np.array([automaton.count(b" " + w)]) for w in found])
+    return UnitCache(lambda found: stacked([[automaton.count(b" " + w)] for w in found]))
 
 
 def count_pieces(docs: DataFrame, vocabulary_path: str) -> DataFrame:
