@@ -142,6 +142,16 @@ def score_quality(spark: SparkSession, docs: DataFrame, trusted_ids: DataFrame,
         .drop("singles", "pairs", "ratios"))
 
 
+def keep_good(scored: DataFrame) -> DataFrame:
+    """Rows with kept true.
+
+    rand() lies in [0, 1), so it is below 1 and never below 0. It stops the optimiser
+    from copying the whole computation of kept into the filter, where it would run
+    once more for every use of a part of it.
+    """
+    return scored.withColumn("kept", F.rand() < F.col("kept").cast("int")).where("kept")
+
+
 def trusted_documents(labels: DataFrame) -> DataFrame:
     """Ids that people marked as good; an id with contradicting marks is left out."""
     return (labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id")
