@@ -17,7 +17,7 @@ from almanac.storage import fresh_path, write_table
 def drop_failing_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
     trusted = quality_rules.trusted_documents(spark.read.parquet(f"{folder}/labels.parquet"))
-    return quality_rules.score_quality(spark, docs, trusted).where("kept").select(docs.columns)
+    return quality_rules.keep_good(quality_rules.score_quality(spark, docs, trusted)).select(docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
