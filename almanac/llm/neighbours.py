@@ -8,6 +8,7 @@ to the bucket borders. Vectors found in any table are ranked by their exact scor
 Largest inner product becomes nearest distance by one more dimension that brings
 all stored vectors to the same length. Equal vectors are stored and searched once.
 Buckets with many vectors are split into blocks, so that no task gets a whole one.
+A query whose buckets hold too few vectors is compared with all of them, in blocks.
 """
 
 from __future__ import annotations
@@ -161,12 +162,29 @@ def _score_blocks(count: int):
     return run
 
 
+def _scored(stored: DataFrame, visits: DataFrame, count: int) -> DataFrame:
+    """query, vec_id and score of each block's best pairs of a visiting query and a stored vector."""
+    return (stored.select("vector", "embedding", "ids", "block")
+            .unionByName(visits.select("vector", "embedding", F.lit(None).cast("array<long>").alias("ids"), "block"))
+            .repartition("block").sortWithinPartitions("block")
+            .mapInArrow(_score_blocks(count), "query long, vec_id long, score double")
+            .groupBy("query", "vec_id").agg(F.max("score").alias("score")))
+
+
+def _scored_with_all(distinct: DataFrame, queries: DataFrame, count: int) -> DataFrame:
+    """The same for few queries and every stored vector."""
+    blocks = -(-distinct.count() // BLOCK_VECTORS)
+    stored = distinct.withColumn("block", F.pmod("vector", F.lit(blocks)))
+    return _scored(stored, queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))), count)
+
+
 def nearest_vectors(vectors: DataFrame, is_query, count: int = NEAREST) -> DataFrame:
     """query_id, rank, vec_id and score of each query's count nearest other vectors.
 
     is_query is a condition on vec_id. Ranks follow the inner product, highest
     first, then the smaller vec_id. All stored vectors are searched; the result
-    misses a near one only if no table has it in a visited bucket.
+    misses a near one only if no table has it in a visited bucket. A query has
+    fewer than count rows only if there are fewer other vectors.
     """
     usable = usable_vectors(vectors).withColumn("vector", F.xxhash64("embedding"))
     usable = materialize(usable)
@@ -184,19 +202,21 @@ def nearest_vectors(vectors: DataFrame, is_query, count: int = NEAREST) -> DataF
     blocks = broadcast_if_small(materialize(index.groupBy("bucket").agg(
         F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))))
     queries = usable.where(is_query).select(F.col("vec_id").alias("query_id"), "vector")
-    asked = distinct.join(queries.select("vector").distinct(), "vector", "left_semi")
-    visits = (asked.select("vector", "embedding").mapInArrow(_probe, "vector long, bucket long")
+    asked = distinct.join(queries.select("vector").distinct(), "vector", "left_semi").select("vector", "embedding")
+    visits = (asked.mapInArrow(_probe, "vector long, bucket long")
               .join(blocks, "bucket")
               .select("vector", "bucket", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("part"))
-              .join(asked.select("vector", "embedding"), "vector")
-              .select("vector", "embedding", F.lit(None).cast("array<long>").alias("ids"),
-                      F.xxhash64("bucket", "part").alias("block")))
-    stored = index.join(blocks, "bucket").select(
-        "vector", "embedding", "ids",
-        F.xxhash64("bucket", F.pmod(F.col("vector"), F.col("blocks")).cast("int")).alias("block"))
-    found = (stored.unionByName(visits).repartition("block").sortWithinPartitions("block")
-             .mapInArrow(_score_blocks(count + 1), "query long, vec_id long, score double")
-             .groupBy("query", "vec_id").agg(F.max("score").alias("score")))
+              .join(asked, "vector")
+              .withColumn("block", F.xxhash64("bucket", "part")))
+    stored = index.join(blocks, "bucket").withColumn(
+        "block", F.xxhash64("bucket", F.pmod(F.col("vector"), F.col("blocks")).cast("int")))
+    found = materialize(_scored(stored, visits, count + 1))
+    enough = min(count + 1, usable.select("vec_id").distinct().count())
+    served = found.groupBy("query").count().where(F.col("count") >= enough).select(F.col("query").alias("vector"))
+    short = materialize(asked.join(served, "vector", "left_anti"))
+    if not short.isEmpty():
+        found = (found.join(short.select(F.col("vector").alias("query")), "query", "left_anti")
+                 .unionByName(_scored_with_all(distinct, short, count + 1)))
     nearest = found.groupBy("query").agg(F.slice(F.array_sort(F.collect_list(
         F.struct((-F.col("score")).alias("far"), "vec_id"))), 1, count + 1).alias("near"))
     own = F.filter("near", lambda x: x["vec_id"] != F.col("query_id"))

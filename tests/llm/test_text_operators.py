@@ -73,6 +73,12 @@ def test_similar_groups_match_all_pairs(spark, docs, monkeypatch, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _brute_groups(_texts())
 
 
+def test_one_row_stays_of_each_group(spark, docs):
+    kept = jaccard_join.one_per_group(spark, docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == sorted({root for _, root in _brute_groups(_texts()).values()})
+
+
 def test_similar_groups_of_nothing(spark, docs):
     assert jaccard_join.similar_groups(spark, _empty(docs)).count() == 0
 
@@ -232,6 +238,18 @@ def test_nearest_vectors_reach_brute_force(spark):
     assert found[found["query_id"] == 0].sort_values("rank")["vec_id"].tolist() == list(range(700, 720))
 
 
+def test_few_or_isolated_vectors_are_compared_with_all(spark):
+    rng = np.random.default_rng(8)
+    # All but two vectors point away from the query, into buckets that it doesn't visit.
+    x = rng.standard_normal((60, 8)) * 0.01 - 5
+    x[0], x[1] = 5, 4
+    for n in (1, 7, 60):
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x[:n])], "vec_id long, embedding array<double>")
+        found = neighbours.nearest_vectors(table, F.col("vec_id") == 0).orderBy("rank").collect()
+        order = np.lexsort((np.arange(1, n), -(x[1:n] @ x[0])))[:20] + 1
+        assert [r.vec_id for r in found] == order.tolist()
+
+
 def test_network_slopes_match_differences():
     rng = np.random.default_rng(0)
     net = gated_network.start_weights(rng.integers(1, 99, gated_network.VOCABULARY).astype(float), 50.0)
