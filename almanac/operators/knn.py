@@ -33,6 +33,18 @@ def _distance(cols: list[str]) -> F.Column:
     return F.sqrt(total)
 
 
+def cell_size(points: DataFrame, cols: list[str]) -> float:
+    """Side of cells that hold about two points each where most points lie.
+
+    It comes from the range between the 5 % and 95 % quantiles, so a few far
+    outliers don't put all other points into one cell.
+    """
+    row = points.agg(F.count("*").alias("n"), *[
+        F.percentile_approx(c, [0.05, 0.95], 1000).alias(f"r{i}") for i, c in enumerate(cols)]).first()
+    volume = math.prod(max(row[f"r{i}"][1] - row[f"r{i}"][0], 1e-9) for i in range(len(cols)))
+    return (volume * 2.0 / row["n"]) ** (1.0 / len(cols))
+
+
 def nearest_neighbour(queries: DataFrame, candidates: DataFrame, id_col: str,
                       cols: list[str], label_col: str, exact: bool = True,
                       growth: float = 3.0) -> DataFrame:
@@ -61,13 +73,11 @@ def nearest_neighbour(queries: DataFrame, candidates: DataFrame, id_col: str,
     if qstats["lo0"] is None:
         return queries.sparkSession.createDataFrame(
             [], f"{id_col} long, nearest_id long, distance double, {label_col} string")
-    spans = [max(stats[f"hi{i}"] - stats[f"lo{i}"], 1e-9) for i in range(len(cols))]
-    volume = math.prod(spans)
     # The grid is settled for every query once h spans the joint bounding box.
     joint = [max(stats[f"hi{i}"], qstats[f"hi{i}"]) - min(stats[f"lo{i}"], qstats[f"lo{i}"])
              for i in range(len(cols))]
     diameter = max(math.sqrt(sum(s * s for s in joint)), 1e-9)
-    h = max((volume * 2.0 / stats["n"]) ** (1.0 / len(cols)), diameter * 1e-6)
+    h = max(cell_size(cand, [f"c_{c}" for c in cols]), diameter * 1e-6)
     offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=len(cols))]
     settled = []
     while True:

@@ -5,15 +5,16 @@ from __future__ import annotations
 
 from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.operators.knn import nearest_neighbour
 from almanac.operators.splits import head_split, holdout_split, stratified_split
-from almanac.operators.svm import fit_kernel_svm
+from almanac.operators.svm import FourierMap, KernelSVM, fit_kernel_svm
 from almanac.sources.specimen_lines import MEASUREMENTS, load_specimens, parse_cells
 from almanac.sources.tables import read_table
-from almanac.storage import table_path, write_table
+from almanac.storage import materialize, table_path, write_table
 
 
 def distinct_specimens(spark: SparkSession, root: str) -> DataFrame:
@@ -78,14 +79,25 @@ def specimen_knn_holdout(spark: SparkSession, root: str, seed: int = 0) -> DataF
     return _accuracy(scored, "variety", "predicted")
 
 
-def _save_svm(spark: SparkSession, model, path: str) -> None:
-    rows = [("fourier", -1, -1, [float(v) for v in model.fmap.offsets], 0.0)]
-    rows += [("fourier_w", k, -1, [float(v) for v in model.fmap.weights[k]], 0.0)
-             for k in range(model.fmap.weights.shape[0])]
-    rows += [("pair", a, b, [float(v) for v in coef], icpt) for a, b, coef, icpt in model.pairs]
-    rows += [("class", i, -1, [], 0.0) for i, _ in enumerate(model.classes)]
-    df = spark.createDataFrame(rows, "kind string, a int, b int, values array<double>, intercept double")
-    write_table(df, path)
+def save_svm(spark: SparkSession, model: KernelSVM, path: str) -> None:
+    """Write the model as a small table, with its feature and class names in order."""
+    rows = [("offsets", 0, 0, None, model.fmap.offsets.tolist(), 0.0)]
+    rows += [("weights", k, 0, None, w.tolist(), 0.0) for k, w in enumerate(model.fmap.weights)]
+    rows += [("pair", a, b, None, [float(v) for v in coef], icpt) for a, b, coef, icpt in model.pairs]
+    rows += [("feature", i, 0, name, [], 0.0) for i, name in enumerate(model.cols)]
+    rows += [("class", i, 0, str(name), [], 0.0) for i, name in enumerate(model.classes)]
+    write_table(spark.createDataFrame(
+        rows, "kind string, a int, b int, name string, values array<double>, intercept double"), path)
+
+
+def load_svm(spark: SparkSession, path: str) -> KernelSVM:
+    """The model that save_svm wrote; its classes are text."""
+    parts: dict[str, list] = {"pair": []}
+    for row in spark.read.parquet(path).orderBy("kind", "a", "b").collect():
+        parts.setdefault(row["kind"], []).append(row)
+    fmap = FourierMap(np.array([r["values"] for r in parts["weights"]]), np.array(parts["offsets"][0]["values"]))
+    return KernelSVM([r["name"] for r in parts["class"]], fmap, [r["name"] for r in parts["feature"]],
+                     [(r["a"], r["b"], np.array(r["values"]), r["intercept"]) for r in parts["pair"]])
 
 
 def specimen_svm_job(spark: SparkSession, root: str, seed: int = 42,
@@ -96,10 +108,10 @@ def specimen_svm_job(spark: SparkSession, root: str, seed: int = 42,
         F.col("variety").isNotNull() & (F.col("variety") != ""))
     rows = rows.withColumn("row_id", F.concat_ws(":", "file_name", F.col("line_no").cast("string")))
     split = stratified_split(rows, "row_id", "variety", seed, Fraction(3, 10))
-    split = split.persist()
+    split = materialize(split)
     model = fit_kernel_svm(split.where("NOT is_test"), MEASUREMENTS, "variety",
                            n_features=n_features, seed=seed)
-    _save_svm(spark, model, table_path(spark, "models", "specimen_svm"))
+    save_svm(spark, model, table_path(spark, "models", "specimen_svm"))
     out = _accuracy(model.transform(split), "variety", "prediction")
     return out
 
@@ -136,7 +148,7 @@ def parsed_lines_svm_job(spark: SparkSession, root: str, seed: int = 0,
         F.concat_ws(":", "file_name", F.col("line_no").cast("string")).alias("row_id"),
         *[c[i]["num"].alias(m) for i, m in enumerate(MEASUREMENTS)],
         c[4]["text"].alias("variety"))
-    split = head_split(rows, "row_id", seed, Fraction(2, 3)).persist()
+    split = materialize(head_split(rows, "row_id", seed, Fraction(2, 3)))
     model = fit_kernel_svm(split.where("NOT is_test"), MEASUREMENTS, "variety",
                            n_features=n_features, seed=seed)
     return _accuracy(model.transform(split), "variety", "prediction")

@@ -6,9 +6,10 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from almanac.operators import lstm
-from almanac.operators.knn import nearest_neighbour
+from almanac.operators.knn import cell_size, nearest_neighbour
 from almanac.operators.splits import holdout_split, stratified_quotas, stratified_split
-from almanac.operators.svm import fit_kernel_svm
+from almanac.operators.svm import FourierMap, KernelSVM, fit_kernel_svm
+from almanac.plans.classify import load_svm, save_svm
 
 
 def labelled(spark, n_per_class=50):
@@ -59,6 +60,25 @@ def test_grid_nearest_neighbour_equals_brute_force(spark):
         assert abs(got[q][1] - best[0]) < 1e-12
 
 
+def test_far_outlier_keeps_cells_small(spark):
+    rng = np.random.default_rng(1)
+    rows = [tuple(map(float, p)) for p in rng.uniform(size=(500, 2))]
+    plain = cell_size(spark.createDataFrame(rows, "a double, b double"), ["a", "b"])
+    with_outlier = cell_size(spark.createDataFrame(rows + [(1e6, -1e6)], "a double, b double"), ["a", "b"])
+    assert abs(with_outlier / plain - 1) < 0.05
+
+
+def test_saved_svm_gives_the_same_labels(spark, tmp_path):
+    rng = np.random.default_rng(2)
+    model = KernelSVM(["ash", "elm", "oak"], FourierMap(rng.normal(size=(16, 2)), rng.uniform(0, 6, 16)), ["x2", "x1"],
+                      [(a, b, rng.normal(size=16), float(rng.normal())) for a, b in ((0, 1), (0, 2), (1, 2))])
+    save_svm(spark, model, str(tmp_path / "svm"))
+    points = spark.createDataFrame([tuple(map(float, p)) for p in rng.normal(size=(60, 2))], "x1 double, x2 double")
+    want = model.transform(points).collect()
+    assert load_svm(spark, str(tmp_path / "svm")).transform(points).collect() == want
+    assert len({r.prediction for r in want}) > 1
+
+
 def test_lstm_gradients_match_finite_differences():
     shape = lstm.LSTMShape(n_in=1, hidden=3, layers=2, n_out=2)
     rng = np.random.default_rng(0)
