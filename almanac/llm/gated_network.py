@@ -138,7 +138,8 @@ def _output_slopes(net, states, target, slopes):
 def window_slopes(net, state, words, targets):
     """Slopes of the summed loss over one window (steps by texts), and the state after it.
 
-    The way back stops at the window's start: state counts as given.
+    The way back stops at the window's start: state counts as given. A negative
+    target is padding after a text's end and adds nothing to the loss.
     """
     steps, trail, states = len(words), [], [state]
     for t in range(steps):
@@ -146,7 +147,9 @@ def window_slopes(net, state, words, targets):
         trail.append(gates)
         states.append(state)
     slopes: dict[str, np.ndarray] = {}
-    back = _output_slopes(net, np.concatenate(states[1:]), targets.ravel(), slopes)
+    real = np.flatnonzero(targets.ravel() >= 0)
+    back = np.zeros((targets.size, STATE), state.dtype)
+    back[real] = _output_slopes(net, np.concatenate(states[1:])[real], targets.ravel()[real], slopes)
     back = back.reshape(steps, -1, STATE)
     slopes["recurrent"] = np.zeros(SHAPES["recurrent"], np.float32)
     given = np.empty((steps, words.shape[1], 3 * STATE), np.float32)
@@ -176,12 +179,14 @@ class Trainer:
         self.squares = {k: np.full(s, 1e-2, np.float32) for k, s in SHAPES.items()}
 
     def learn(self, words: np.ndarray, targets: np.ndarray) -> None:
-        """Train on texts of equal length (steps by texts), window by window."""
+        """Train on texts (steps by texts), window by window; targets after a text's end are negative."""
         state = np.zeros((words.shape[1], STATE), np.float32)
+        scale = np.float32(1 / words.shape[1])
         for t in range(0, len(words), BACK_STEPS):
-            part = words[t:t + BACK_STEPS]
-            slopes, (used, rows), state = window_slopes(self.net, state, part, targets[t:t + BACK_STEPS])
-            scale = np.float32(1 / words.shape[1])
+            going = targets[t] >= 0
+            words, targets, state = words[:, going], targets[:, going], state[going]
+            slopes, (used, rows), state = window_slopes(
+                self.net, state, words[t:t + BACK_STEPS], targets[t:t + BACK_STEPS])
             for k, slope in slopes.items():
                 slope = slope * scale
                 self.squares[k] += slope * slope

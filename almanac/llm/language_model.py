@@ -126,8 +126,8 @@ def _train(shared):
             groups = range(0, len(rows), TEXTS_AT_ONCE)
             for first in np.random.default_rng(n).permutation(groups).tolist():
                 part = rows[first:first + TEXTS_AT_ONCE]
-                steps = int(length[first:first + TEXTS_AT_ONCE].min())
-                trainer.learn(part[:, :steps].T, part[:, 1:steps + 1].T)
+                steps = int(length[first])
+                trainer.learn(np.maximum(part[:, :steps], 0).T, part[:, 1:steps + 1].T)
             n += len(rows)
         if n:
             blocks = np.array_split(G.flatten(trainer.net), BLOCKS)

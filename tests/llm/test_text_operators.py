@@ -5,8 +5,10 @@ import os
 import random
 import re
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -276,6 +278,32 @@ def test_network_slopes_match_differences():
         net[name][at] = value
 
 
+def test_padding_changes_no_slope():
+    rng = np.random.default_rng(6)
+    net = gated_network.start_weights(np.ones(gated_network.VOCABULARY), 1.0)
+    words, targets = rng.integers(0, gated_network.OTHER + 1, (2, 6, 2))
+    targets[2:, 1] = -1
+    state = np.zeros((2, gated_network.STATE), np.float32)
+    together, _, _ = gated_network.window_slopes(net, state, words, targets)
+    long, _, _ = gated_network.window_slopes(net, state[:1], words[:, :1], targets[:, :1])
+    short, _, _ = gated_network.window_slopes(net, state[:1], words[:2, 1:], targets[:2, 1:])
+    for k, slope in together.items():
+        assert np.allclose(slope, long[k] + short[k], atol=1e-5), k
+
+
+def test_every_word_of_a_group_is_learned(monkeypatch):
+    learned = []
+    monkeypatch.setattr(gated_network.Trainer, "learn",
+                        lambda self, words, targets: learned.extend(targets[targets >= 0].tolist()))
+    rows = np.full((3, language_model.STRETCH + 1), -1, np.int16)
+    for row, size in zip(rows, (1, 40, language_model.STRETCH)):
+        row[:size + 1] = np.arange(size + 1) + 100 * size
+    weights = gated_network.flatten(gated_network.start_weights(np.ones(gated_network.VOCABULARY), 1.0))
+    batch = pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows])], ["words"])
+    list(language_model._train(SimpleNamespace(value=weights))(iter([batch])))
+    assert sorted(learned) == sorted(x for row in rows for x in row[1:].tolist() if x >= 0)
+
+
 def test_language_model_scores(spark, docs):
     found = language_model.score_texts(spark, docs, F.col("doc_id") % 10 != 0).collect()
     counts = {}
