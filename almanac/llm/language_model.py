@@ -1,10 +1,10 @@
 """Log-likelihood of whole texts under a recurrent language model learned from the corpus.
 
 Word counts come from all training texts and give the vocabulary and a unigram
-score. The network then learns from a stretch of every training text: tasks
-train copies side by side, and their weights are averaged after each round. For
-scoring, a text's state is carried from its first word to its end, whatever its
-length; texts of similar length run side by side.
+score. The network then learns from all words of every training text, cut into
+stretches: in each round tasks train copies side by side, and their weights are
+averaged. For scoring, a text's state is carried from its first word to its end,
+whatever its length; texts of similar length run side by side.
 
 Counts of the HEAD most frequent words go to every task. Rarer words are looked up
 by a join, so the vocabulary of the corpus may be of any size.
@@ -30,6 +30,7 @@ HEAD = 400_000
 STRETCH = 64
 ROUNDS = 2
 TEXTS_AT_ONCE = 160
+STRETCHES_AT_ONCE = 10_000
 LANES = 384
 SCORE_STEPS = 32
 SCORE_BYTES = 12 << 20
@@ -89,26 +90,23 @@ class Vocabulary:
 
 
 def _stretches(shared):
-    """A stretch of every text for each round, as network numbers with the word before."""
+    """Every text cut into stretches that cover all its words, as network numbers with the word before."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
+        end = int(vocabulary.look_up(np.array([END]))[0][0])
         for batch in W.slices(batches, "text"):
             tokens, borders = text_tokens(batch.column("text"))
-            numbers = np.concatenate([vocabulary.look_up(tokens)[0], np.full(STRETCH, G.OTHER)])
+            numbers = np.concatenate([vocabulary.look_up(tokens)[0], np.full(STRETCH, G.OTHER)]).astype(np.int16)
             size = np.diff(borders)
-            end = int(vocabulary.look_up(np.array([END]))[0][0])
-            place = W.mix(tokens[borders[:-1]] + size.astype(np.uint64))
-            for part in range(ROUNDS):
-                place = W.mix(place + np.uint64(1))
-                first = (place % np.maximum(size - STRETCH + 1, 1).astype(np.uint64)).astype(np.int64)
-                at = (borders[:-1] + first)[:, None] + np.arange(-1, STRETCH)
-                rows = numbers[np.maximum(at, 0)]
-                rows[first == 0, 0] = end
-                length = np.minimum(size, STRETCH)
-                rows[np.arange(STRETCH + 1) > length[:, None]] = -1
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(rows), part, np.int32)),
-                    pa.array([r.astype(np.int16).tobytes() for r in rows])], ["part", "words"])
+            pieces = -(-size // STRETCH)
+            text = np.repeat(np.arange(len(size)), pieces)
+            first = (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * STRETCH
+            for k in range(0, len(text), STRETCHES_AT_ONCE):
+                own, begin = text[k:k + STRETCHES_AT_ONCE], first[k:k + STRETCHES_AT_ONCE]
+                rows = numbers[np.maximum((borders[own] + begin)[:, None] + np.arange(-1, STRETCH), 0)]
+                rows[begin == 0, 0] = end
+                rows[np.arange(STRETCH + 1) > (size[own] - begin)[:, None]] = -1
+                yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows], pa.binary())], ["words"])
     return run
 
 
@@ -154,9 +152,9 @@ def train_network(stretches: DataFrame, vocabulary: Vocabulary, other: float) ->
     """Weights after ROUNDS rounds of side-by-side training and averaging."""
     schema = "block long, n long, weights binary"
     weights = G.flatten(G.start_weights(vocabulary.top, other))
-    for part in range(ROUNDS):
+    for _ in range(ROUNDS):
         shared = stretches.sparkSession.sparkContext.broadcast(weights)
-        rows = (stretches.where(F.col("part") == part).select("words").mapInArrow(_train(shared), schema)
+        rows = (stretches.mapInArrow(_train(shared), schema)
                 .repartition("block").mapInArrow(_average, schema).toPandas().sort_values("block"))
         if len(rows):
             weights = np.concatenate([np.frombuffer(w, np.float32) for w in rows["weights"]])
@@ -248,9 +246,8 @@ def score_texts(spark: SparkSession, docs: DataFrame, is_training) -> DataFrame:
     top = vocabulary.top
     other = size["tokens"] - float(top.sum())
     path = fresh_path(spark, "stretches")
-    write_table(training.mapInArrow(_stretches(spark.sparkContext.broadcast(vocabulary)), "part int, words binary"),
-                path)
-    weights = train_network(spark.read.schema("part int, words binary").parquet(path), vocabulary, other)
+    write_table(training.mapInArrow(_stretches(spark.sparkContext.broadcast(vocabulary)), "words binary"), path)
+    weights = train_network(spark.read.schema("words binary").parquet(path), vocabulary, other)
     base_total = size["tokens"] + SMOOTHING * (size["words"] + 1)
     other_total = other + SMOOTHING * (size["words"] - int((top > 0).sum()) + 1)
     shared = spark.sparkContext.broadcast((vocabulary, weights, base_total, other_total))

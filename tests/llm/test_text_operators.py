@@ -8,6 +8,7 @@ import zlib
 from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -304,6 +305,21 @@ def test_every_word_of_a_group_is_learned(monkeypatch):
     assert sorted(learned) == sorted(x for row in rows for x in row[1:].tolist() if x >= 0)
 
 
+def test_stretches_cover_every_word():
+    texts = [None, "", "one", " ".join(f"w{i % 90}" for i in range(1000)), "a b " * 32]
+    tokens, borders = language_model.text_tokens(pa.array(texts))
+    words, counts = np.unique(tokens, return_counts=True)
+    vocabulary = language_model.Vocabulary(pd.DataFrame({"word": words.view(np.int64), "n": counts}))
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    rows = [np.frombuffer(r, np.int16) for part in language_model._stretches(SimpleNamespace(value=vocabulary))(
+        iter([batch])) for r in part.column("words").to_pylist()]
+    numbers = vocabulary.look_up(tokens)[0]
+    assert np.concatenate([r[1:][r[1:] >= 0] for r in rows]).tolist() == numbers.tolist()
+    before = np.insert(numbers[:-1], 0, 0)
+    before[borders[:-1]] = numbers[-1]
+    assert np.concatenate([r[:-1][r[1:] >= 0] for r in rows]).tolist() == before.tolist()
+
+
 def test_language_model_scores(spark, docs):
     found = language_model.score_texts(spark, docs, F.col("doc_id") % 10 != 0).collect()
     counts = {}
