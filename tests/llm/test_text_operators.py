@@ -221,6 +221,13 @@ def test_url_rules(spark):
     assert all(found[100 + i].verdict == ("block" if i % 2 else "allow") for i in range(200))
 
 
+def test_url_rules_need_as_many_pages_in_large_tables(spark):
+    pages = spark.range(300_000).select(
+        F.when(F.col("id") < 25, F.array(F.lit("host:bad"))).otherwise(F.array(F.lit("host:good"))).alias("tokens"),
+        (F.col("id") < 25).alias("bad"))
+    assert [tuple(r) for r in url_rules.mine_rules(pages).collect()] == [(["host:bad"], 25, 1.0)]
+
+
 def test_nearest_vectors_reach_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.standard_normal((1500, 24)).astype(np.float32)
