@@ -4,7 +4,8 @@ Documents become token ids, cut into full windows and one shorter rest each. The
 rests are dealt at random into shards of bounded size. Each shard builds a BM25
 inverted index of its rests; every window starts from a seed, asks the index for
 the best unused neighbours and takes them in that order until it is full, cutting
-the last one. What is cut off stays available.
+the last one. What is cut off stays available. Rests that share no term with the
+seed only fill what its neighbours leave free.
 """
 
 from __future__ import annotations
@@ -157,21 +158,26 @@ class Index:
         self.term_start = np.searchsorted(self.terms[order], np.arange(len(idf) + 1))
         self.in_shard = np.diff(self.term_start)
 
-    def neighbours(self, seed: int, unused: np.ndarray) -> list[int]:
-        """The best unused rests for the seed's most telling terms, best first."""
+    def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[list[int]]:
+        """Groups of unused rests, best first, until no rest is left that shares a term with the seed.
+
+        The seed's most telling terms are asked first, the others once those have no more rests.
+        """
         terms = self.terms[self.borders[seed]:self.borders[seed + 1]]
-        terms = terms[self.in_shard[terms] > 1]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(-self.idf[terms], QUERY_TERMS)[:QUERY_TERMS]]
-        if not len(terms):
-            return []
-        spans = [slice(self.term_start[t], self.term_start[t + 1]) for t in terms.tolist()]
-        scores = np.bincount(np.concatenate([self.postings[s] for s in spans]),
-                             np.concatenate([self.weights[s] for s in spans]), minlength=len(unused))
-        found = np.flatnonzero((scores > 0) & unused)
-        if len(found) > NEIGHBOURS:
-            found = found[np.argpartition(-scores[found], NEIGHBOURS)[:NEIGHBOURS]]
-        return found[np.argsort(-scores[found], kind="stable")].tolist()
+        terms = terms[(self.in_shard[terms] > 1) & (terms != END_ID)]
+        terms = terms[np.argsort(-self.idf[terms], kind="stable")]
+        for first in range(0, len(terms), QUERY_TERMS):
+            spans = [slice(self.term_start[t], self.term_start[t + 1]) for t in terms[first:first + QUERY_TERMS].tolist()]
+            scores = np.bincount(np.concatenate([self.postings[s] for s in spans]),
+                                 np.concatenate([self.weights[s] for s in spans]), minlength=len(unused))
+            found = np.flatnonzero((scores > 0) & unused)
+            while len(found):
+                best = np.arange(len(found))
+                if len(found) > NEIGHBOURS:
+                    best = np.argpartition(-scores[found], NEIGHBOURS)[:NEIGHBOURS]
+                near = found[best]
+                yield near[np.argsort(-scores[near], kind="stable")].tolist()
+                found = np.delete(found, best)
 
 
 def fill_windows(ids: list[np.ndarray], index: Index, window: int) -> Iterator[list[tuple[int, int, int]]]:
@@ -193,13 +199,15 @@ def fill_windows(ids: list[np.ndarray], index: Index, window: int) -> Iterator[l
                 unused[i] = left[i] > 0
 
             take(seed)
-            near = index.neighbours(seed, unused) if space else []
-            for i in near:
-                if left[i] <= space:
-                    take(i)
-            for i in near:
-                if space and unused[i]:
-                    take(i)
+            for near in index.neighbours(seed, unused) if space else ():
+                for i in near:
+                    if unused[i] and left[i] <= space:
+                        take(i)
+                for i in near:
+                    if space and unused[i]:
+                        take(i)
+                if not space:
+                    break
             while space and at < len(spare):
                 if unused[spare[at]]:
                     take(spare[at])

@@ -189,6 +189,19 @@ def test_packing_places_every_id_once(spark, docs):
     assert sum(sum(r.length for r in p) < 64 for p in by_sequence.values()) <= 1
 
 
+def test_windows_take_all_similar_rests_before_others():
+    # 60 rests share one term with the first and 20 another, more frequent one; the shorter others share none.
+    ids = [np.array([1, *range(10, 24), 2, 3], np.uint32)]
+    ids += [np.array([1, 100 + i] * 4, np.uint32) for i in range(60)]
+    ids += [np.array([2, 200 + i] * 4, np.uint32) for i in range(20)]
+    ids += [np.array([300 + i], np.uint32) for i in range(90)]
+    idf = np.ones(400)
+    idf[2] = 0.1
+    window = sum(len(x) for x in ids[:81])
+    first = next(packing.fill_windows(ids, packing.Index(ids, idf, 6.0), window))
+    assert sorted(i for i, _, _ in first) == list(range(81))
+
+
 def test_pieces_of_chunked_texts_equal_whole_ones(spark, docs):
     path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     whole = {r.doc_id: r for r in sentence_pieces.encode_texts(spark, docs, path).collect()}
