@@ -37,3 +37,23 @@ def key_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
             held.append(batch.slice(first, last - first))
     if held:
         yield pa.Table.from_batches(held)
+
+
+def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long lists as the rows of a matrix."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    flat = column.flatten().to_numpy(zero_copy_only=False)
+    return flat.reshape(len(column), len(flat) // max(1, len(column)))
+
+
+def of_usual_length(vectors: DataFrame, column: str) -> DataFrame:
+    """The rows whose array has the length that most rows have (the shorter one, if two are equally common)."""
+    size = vectors.groupBy(F.size(column).alias("size")).count().orderBy(F.desc("count"), "size").first()
+    return vectors.where(F.size(column) == (size["size"] if size else 0))
+
+
+def is_finite_vector(column: str):
+    """Condition: the array is there and holds only finite numbers."""
+    return F.coalesce(F.forall(column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))),
+                      F.lit(False))
