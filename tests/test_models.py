@@ -1,11 +1,10 @@
-"""Splits, nearest neighbours, the LSTM kernel and the kernel SVM on rows the tests build."""
+"""Splits, nearest neighbours and the kernel SVM on rows the tests build."""
 
 from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from almanac.operators import lstm
 from almanac.operators.knn import cell_size, nearest_neighbour
 from almanac.operators.splits import holdout_split, stratified_quotas, stratified_split
 from almanac.operators.svm import FourierMap, KernelSVM, fit_kernel_svm
@@ -79,34 +78,6 @@ def test_saved_svm_gives_the_same_labels(spark, tmp_path):
     assert len({r.prediction for r in want}) > 1
 
 
-def test_lstm_gradients_match_finite_differences():
-    shape = lstm.LSTMShape(n_in=1, hidden=3, layers=2, n_out=2)
-    rng = np.random.default_rng(0)
-    params = lstm.init_params(shape, rng)
-    x, y = rng.normal(size=(4, 5, 1)), rng.normal(size=(4, 2))
-    _, grads = lstm.loss_and_grads(params, x, y, shape)
-    eps = 1e-6
-    for name in params:
-        flat = params[name].ravel()
-        for j in range(0, flat.size, max(1, flat.size // 5)):
-            old = flat[j]
-            flat[j] = old + eps
-            up = lstm.loss_and_grads(params, x, y, shape)[0]
-            flat[j] = old - eps
-            down = lstm.loss_and_grads(params, x, y, shape)[0]
-            flat[j] = old
-            assert abs((up - down) / (2 * eps) - grads[name].ravel()[j]) < 1e-6
-
-
-def test_lstm_learns_a_constant_pattern():
-    shape = lstm.LSTMShape(hidden=8, n_out=7)
-    vals = np.tile([0.1, 0.9], 40)
-    x, y = lstm.windows(vals, 28, 7)
-    params = lstm.train(x, y, shape, seed=1, epochs=100, lr=0.01)
-    pred, _ = lstm.forward(params, x[:4], shape)
-    assert np.abs(pred - y[:4]).mean() < 0.05   # a mean predictor is off by 0.4
-
-
 def test_kernel_svm_solves_xor(spark):
     rng = np.random.default_rng(3)
     pts = rng.uniform(-1, 1, size=(400, 2))
