@@ -117,14 +117,16 @@ class PieceModel:
         return best[size:].T
 
     def transfer(self, data: bytes, size: int) -> np.ndarray:
-        """Matrix of a chunk: data is its size bytes and what a last piece may need of the next ones."""
+        """Matrix of a chunk: data is its size bytes and what a last piece may need of the next ones.
+
+        Lines stand for the bytes that the piece before the chunk takes of it, also all of them and more.
+        """
         words = [m.start() for m in re.finditer(rb"(?<=[^ ]) ", data[:size])]
         if not words:
-            return self.spread(data, min(self.longest, size), size)
+            return self.spread(data, self.longest, size)
         first, last = words[0], words[-1]
-        reach = min(self.longest, size)
-        into = np.full(reach, -np.inf)
-        inside = min(first + 1, reach)
+        into = np.full(self.longest, -np.inf)
+        inside = min(first + 1, self.longest)
         into[:inside] = self.spread(data[:first], inside, first)[:, 0]
         middle = sum(self.scores[self.best_split(u)].sum() for u in _UNITS.findall(data[first:last]))
         out = self.spread(data[last:], 1, size - last)[0]
