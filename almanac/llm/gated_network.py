@@ -75,14 +75,6 @@ def step(net: dict[str, np.ndarray], state: np.ndarray, word: np.ndarray):
     return after, (keep, use, fresh, kept)
 
 
-def softmax(x: np.ndarray) -> np.ndarray:
-    """Probabilities from scores, row by row; x is overwritten."""
-    x -= x.max(axis=1, keepdims=True)
-    np.exp(x, out=x)
-    x /= x.sum(axis=1, keepdims=True)
-    return x
-
-
 def _scores(states: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
     x = states @ weights.T
     x += bias
@@ -114,24 +106,40 @@ def log_likelihood(net: dict[str, np.ndarray], states: np.ndarray, target: np.nd
     return out
 
 
+def _slopes_by_score(x: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """softmax(x) less one at each row's column: the loss's slope by each score; x is overwritten."""
+    if len(x) and (x.max() > 60 or x.min() < -60):
+        x -= x.max(axis=1, keepdims=True)
+    np.exp(x, out=x)
+    x /= (x @ np.ones(x.shape[1], x.dtype))[:, None]
+    x[np.arange(len(x)), column] -= 1
+    return x
+
+
 def _output_slopes(net, states, target, slopes):
     """Slope of the loss by each state; adds the output weights' slopes to slopes."""
     group = target // CLASS_WORDS
-    p = softmax(_scores(states, net["class"], net["class_bias"]))
-    p[np.arange(len(target)), group] -= 1
+    p = _slopes_by_score(_scores(states, net["class"], net["class_bias"]), group)
     slopes["class"], slopes["class_bias"] = p.T @ states, p.sum(axis=0)
     back = p @ net["class"]
     slopes["word"] = np.zeros(SHAPES["word"], np.float32)
     slopes["word_bias"] = np.zeros(SHAPES["word_bias"], np.float32)
+    # Words in class order: products go class by class, all else is done for all at once.
     order = np.argsort(group, kind="stable")
-    borders = np.searchsorted(group[order], np.arange(CLASSES + 1))
-    for k in range(CLASSES):
-        own = order[borders[k]:borders[k + 1]]
-        if len(own):
-            p = softmax(_scores(states[own], net["word"][k], net["word_bias"][k]))
-            p[np.arange(len(own)), target[own] - k * CLASS_WORDS] -= 1
-            slopes["word"][k], slopes["word_bias"][k] = p.T @ states[own], p.sum(axis=0)
-            back[own] += p @ net["word"][k]
+    borders = np.searchsorted(group[order], np.arange(CLASSES + 1)).tolist()
+    order = order[:borders[-1]]
+    given, p, through = states[order], np.empty((len(order), CLASS_WORDS), np.float32), np.empty((len(order), STATE), np.float32)
+    spans = [(k, slice(first, last)) for k, (first, last) in enumerate(zip(borders, borders[1:])) if first < last]
+    for k, own in spans:
+        np.matmul(given[own], net["word"][k].T, out=p[own])
+    p += net["word_bias"][group[order]]
+    p = _slopes_by_score(p, target[order] % CLASS_WORDS)
+    for k, own in spans:
+        np.matmul(p[own].T, given[own], out=slopes["word"][k])
+        np.matmul(p[own], net["word"][k], out=through[own])
+    if spans:
+        slopes["word_bias"][[k for k, _ in spans]] = np.add.reduceat(p, [own.start for _, own in spans])
+    back[order] += through
     return back
 
 
@@ -151,7 +159,7 @@ def window_slopes(net, state, words, targets):
     back = np.zeros((targets.size, STATE), state.dtype)
     back[real] = _output_slopes(net, np.concatenate(states[1:])[real], targets.ravel()[real], slopes)
     back = back.reshape(steps, -1, STATE)
-    slopes["recurrent"] = np.zeros(SHAPES["recurrent"], np.float32)
+    onward = np.empty((steps, words.shape[1], 3 * STATE), np.float32)
     given = np.empty((steps, words.shape[1], 3 * STATE), np.float32)
     carry = np.zeros_like(state)
     for t in range(steps - 1, -1, -1):
@@ -161,10 +169,10 @@ def window_slopes(net, state, words, targets):
         given[t, :, 2 * STATE:] = d_fresh
         given[t, :, :STATE] = d * (states[t] - fresh) * keep * (1 - keep)
         given[t, :, STATE:2 * STATE] = d_fresh * kept * use * (1 - use)
-        through = given[t].copy()
-        through[:, 2 * STATE:] *= use
-        slopes["recurrent"] += states[t].T @ through
-        carry = d * keep + through @ net["recurrent"].T
+        onward[t, :, :2 * STATE] = given[t, :, :2 * STATE]
+        np.multiply(d_fresh, use, out=onward[t, :, 2 * STATE:])
+        carry = d * keep + onward[t] @ net["recurrent"].T
+    slopes["recurrent"] = np.concatenate(states[:-1]).T @ onward.reshape(-1, 3 * STATE)
     flat, rows = words.ravel(), given.reshape(-1, 3 * STATE)
     order = np.argsort(flat, kind="stable")
     first = np.flatnonzero(np.insert(np.diff(flat[order]) != 0, 0, True))

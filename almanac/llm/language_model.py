@@ -28,7 +28,7 @@ from almanac.storage import fresh_path, materialize, write_table
 
 HEAD = 400_000
 STRETCH = 64
-ROUNDS = 2
+ROUNDS = 4
 TEXTS_AT_ONCE = 160
 STRETCHES_AT_ONCE = 10_000
 LANES = 384
@@ -90,7 +90,10 @@ class Vocabulary:
 
 
 def _stretches(shared):
-    """Every text cut into stretches that cover all its words, as network numbers with the word before."""
+    """Every text cut into stretches that cover all its words, as network numbers with the word before.
+
+    The stretches are dealt to the rounds in turn, so that each is learned once.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
         end = int(vocabulary.look_up(np.array([END]))[0][0])
@@ -106,7 +109,9 @@ def _stretches(shared):
                 rows = numbers[np.maximum((borders[own] + begin)[:, None] + np.arange(-1, STRETCH), 0)]
                 rows[begin == 0, 0] = end
                 rows[np.arange(STRETCH + 1) > (size[own] - begin)[:, None]] = -1
-                yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows], pa.binary())], ["words"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([r.tobytes() for r in rows], pa.binary()), pa.array(np.arange(len(rows)) % ROUNDS, pa.int32())],
+                    ["words", "round"])
     return run
 
 
@@ -149,12 +154,12 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train_network(stretches: DataFrame, vocabulary: Vocabulary, other: float) -> np.ndarray:
-    """Weights after ROUNDS rounds of side-by-side training and averaging."""
+    """Weights after ROUNDS rounds, each of side-by-side training on its own stretches and averaging."""
     schema = "block long, n long, weights binary"
     weights = G.flatten(G.start_weights(vocabulary.top, other))
-    for _ in range(ROUNDS):
+    for number in range(ROUNDS):
         shared = stretches.sparkSession.sparkContext.broadcast(weights)
-        rows = (stretches.mapInArrow(_train(shared), schema)
+        rows = (stretches.where(F.col("round") == number).select("words").mapInArrow(_train(shared), schema)
                 .repartition("block").mapInArrow(_average, schema).toPandas().sort_values("block"))
         if len(rows):
             weights = np.concatenate([np.frombuffer(w, np.float32) for w in rows["weights"]])
@@ -246,8 +251,9 @@ def score_texts(spark: SparkSession, docs: DataFrame, is_training) -> DataFrame:
     top = vocabulary.top
     other = size["tokens"] - float(top.sum())
     path = fresh_path(spark, "stretches")
-    write_table(training.mapInArrow(_stretches(spark.sparkContext.broadcast(vocabulary)), "words binary"), path)
-    weights = train_network(spark.read.schema("words binary").parquet(path), vocabulary, other)
+    stretches = training.mapInArrow(_stretches(spark.sparkContext.broadcast(vocabulary)), "words binary, round int")
+    write_table(stretches, path, partition_by=["round"])
+    weights = train_network(spark.read.schema("words binary, round int").parquet(path), vocabulary, other)
     base_total = size["tokens"] + SMOOTHING * (size["words"] + 1)
     other_total = other + SMOOTHING * (size["words"] - int((top > 0).sum()) + 1)
     shared = spark.sparkContext.broadcast((vocabulary, weights, base_total, other_total))
