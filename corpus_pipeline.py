@@ -2,6 +2,9 @@
 
 Each stage is written as Parquet and read again before the next one starts, so a
 lost executor costs at most the stage that was running.
+
+Stages work on the columns doc_id and text. All others travel along in one column, so their
+names can't clash with what a stage adds. Documents without a doc_id are treated like the others.
 """
 
 from __future__ import annotations
@@ -9,15 +12,30 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from almanac.llm import jaccard_join, packing, quality_classifier, quality_rules
 from almanac.storage import fresh_path, write_table
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """doc_id, text and whole_row, a struct of all columns but text.
+
+    A missing doc_id is replaced by a number above all usual ones that depends on the text.
+    """
+    stand_in = F.lit(1 << 62) + F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1))
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), stand_in).alias("doc_id"), "text",
+                       F.struct(*[c for c in docs.columns if c != "text"]).alias("whole_row"))
+
+
+def _unpacked(kept: DataFrame, columns: list[str]) -> DataFrame:
+    return kept.select(*[F.col("text") if c == "text" else F.col("whole_row").getField(c).alias(c) for c in columns])
+
+
 def drop_failing_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
     trusted = quality_rules.trusted_documents(spark.read.parquet(f"{folder}/labels.parquet"))
-    return quality_rules.keep_good(quality_rules.score_quality(spark, docs, trusted)).select(docs.columns)
+    return _unpacked(quality_rules.keep_good(quality_rules.score_quality(spark, _packed(docs), trusted)), docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,13 +46,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     corpus = spark.read.parquet(f"{folder}/documents.parquet")
     model = quality_classifier.train(quality_classifier.labelled_texts(corpus, labels))
-    scored = quality_classifier.score(docs, model)
-    return scored.where(scored["score"] >= quality_classifier.PREDICT_FROM).select(docs.columns)
+    scored = quality_classifier.score(_packed(docs), model)
+    return _unpacked(scored.where(scored["score"] >= quality_classifier.PREDICT_FROM), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return jaccard_join.one_per_group(spark, docs)
+    return _unpacked(jaccard_join.one_per_group(spark, _packed(docs)), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
