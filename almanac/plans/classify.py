@@ -117,7 +117,7 @@ def specimen_svm_job(spark: SparkSession, root: str, seed: int = 42,
 
 
 def quadrant_svm_job(spark: SparkSession, root: str, seed: int = 42,
-                     n_features: int = 128) -> DataFrame:
+                     n_features: int = 512) -> DataFrame:
     """Training accuracy of the kernel SVM on two-feature exclusive-or points."""
     pts = read_table(spark, root, "quadrant_points").where(
         F.col("x1").isNotNull() & F.col("x2").isNotNull() & F.col("label").isNotNull())

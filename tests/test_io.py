@@ -13,7 +13,7 @@ from almanac.operators.cleaning import minmax_scale
 from almanac.operators.encoding import decode, encode, minmax_inverse
 from almanac.sources.contexts import build_clean_contexts
 from almanac.sources.csv_files import read_context_files, read_csv, SALES_CSV_SCHEMA
-from almanac.sources.submission import align_to_template, write_wide_csv
+from almanac.sources.submission import align_to_template, wide_table, write_wide_csv
 from almanac.sources.tables import read_table
 
 
@@ -84,3 +84,11 @@ def test_missing_column_is_reported_before_any_work(spark, tmp_path):
         str(tmp_path / "menu_sales.parquet"))
     with pytest.raises(ValueError, match="qty"):
         read_table(spark, str(tmp_path), "menu_sales")
+
+
+def test_wide_table_has_a_column_for_any_name(spark):
+    names = ["b`tick_x", "dot.ted_y", "plain"]
+    cells = [("r2", 1, n, float(i)) for i, n in enumerate(names)] + [("r1", 0, names[0], 7.0)]
+    wide = wide_table(spark.createDataFrame(cells, "row_label string, row_pos int, store_menu string, qty double"), names)
+    assert wide.columns[1:] == names
+    assert [tuple(r) for r in wide.collect()] == [("r1", 7.0, None, None), ("r2", 0.0, 1.0, 2.0)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from almanac.operators.knn import cell_size, nearest_neighbour
 from almanac.operators.splits import holdout_split, stratified_quotas, stratified_split
 from almanac.operators.svm import FourierMap, KernelSVM, fit_kernel_svm
-from almanac.plans.classify import load_svm, save_svm
+from almanac.plans.classify import _accuracy, load_svm, save_svm
 
 
 def labelled(spark, n_per_class=50):
@@ -89,3 +89,10 @@ def test_kernel_svm_solves_xor(spark):
     corners = spark.createDataFrame([(0.5, 0.5, 0), (-0.5, 0.5, 1), (0.5, -0.5, 1), (-0.5, -0.5, 0)],
                                     "x1 double, x2 double, label int")
     assert all(r.prediction == r.label for r in model.transform(corners).collect())
+
+
+def test_accuracy_counts_only_test_rows(spark):
+    rows = [("a", "a", True), ("a", "b", True), ("b", "b", True), ("b", None, True), ("a", "b", False), ("b", "b", False)]
+    frame = spark.createDataFrame(rows, "truth string, found string, is_test boolean")
+    assert tuple(_accuracy(frame, "truth", "found").first()) == (2, 4, 2, 0.5)
+    assert tuple(_accuracy(frame.where("not is_test"), "truth", "found").first()) == (2, 0, 0, None)
