@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from almanac.llm import (chat_format, gated_network, jaccard_join, language_model, neighbours, packing,
                          quality_classifier, quality_rules, sentence_pieces, token_counts, url_rules)
 
+if "TOKENIZER_DIR" not in os.environ:
+    pytest.skip("TOKENIZER_DIR names no folder of tokenizer files", allow_module_level=True)
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
