@@ -1,11 +1,13 @@
 """Pack documents into fixed token windows next to lexically similar documents.
 
-Documents become token ids, cut into full windows and one shorter rest each. The
-rests are dealt at random into shards of bounded size. Each shard builds a BM25
-inverted index of its rests; every window starts from a seed, asks the index for
-the best unused neighbours and takes them in that order until it is full, cutting
-the last one. What is cut off stays available. Rests that share no term with the
-seed only fill what its neighbours leave free.
+Documents become token ids, cut into full windows and one shorter rest each. Full
+windows are sequences of their own. The rests are sorted by the rare terms that they
+share with others and cut into shards of about SHARD_PIECES, so that similar rests
+meet however many shards there are; rests with a common term in front are told apart
+by the next ones. Each shard builds a BM25 inverted index of its rests; every window
+starts from a seed, asks the index for the best unused neighbours and takes them in
+that order until it is full, cutting the last one. What is cut off stays available.
+Rests that share no term with the seed only fill what its neighbours leave free.
 """
 
 from __future__ import annotations
@@ -24,11 +26,12 @@ from tokenizers import Tokenizer
 
 from almanac.llm import words as W
 from almanac.llm.pieces import UnitCache, stacked
-from almanac.llm.tasks import key_runs
 from almanac.storage import fresh_path, write_table
 
 WINDOW = 1024
 SHARD_PIECES = 8192
+ROUTING_TERMS, TERM_BITS = 3, 21
+NO_TERM = (1 << TERM_BITS) - 1
 QUERY_TERMS = 12
 NEIGHBOURS = 24
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
@@ -59,7 +62,6 @@ def unicode_white(data: np.ndarray) -> np.ndarray:
 @lru_cache(maxsize=1)
 def _cached_ids(path: str) -> UnitCache:
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     # Bytes of each id: byte-level pieces have a character per byte.
     widths = np.zeros(tokenizer.get_vocab_size(), np.int64)
     for piece, i in tokenizer.get_vocab().items():
@@ -113,13 +115,13 @@ def _cut(tokenizer_path: str, window: int):
             first = (borders[doc] + start).tolist()
             spans = [ids[a:a + n] for a, n in zip(first, length.tolist())]
             rest = [None if len(s) == window else s.astype(np.uint32).tobytes() for s in spans]
-            slots = W.mix(np.arange(row, row + len(doc), dtype=np.uint64) + np.uint64(base))
+            slots = np.arange(row, row + len(doc)) + base
             row += len(doc)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").cast(pa.int64()).take(pa.array(doc)), pa.array(start),
                 pa.array(length), pa.array([zlib.crc32(s) for s in spans], pa.int64()),
                 pa.array(total[doc]), pa.array(rest, pa.binary()),
-                pa.array((slots >> np.uint64(1)).astype(np.int64)),
+                pa.array(slots),
             ], [part.split()[0] for part in STAGED.split(", ")])
     return run
 
@@ -137,6 +139,37 @@ def _piece_frequency(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["term", "n"])
 
 
+def term_ranks(frequency: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """A fixed random order of the terms in which rare ones tend to come first.
+
+    Two rests have the same first term with a chance that grows with the weight of the
+    terms they share (weighted min-wise hashing). Terms of a single rest come last.
+    """
+    draw = (W.mix(np.arange(1, len(idf) + 1, dtype=np.uint64)) >> np.uint64(11)) / 2.0**53
+    late = np.where(frequency > 1, -np.log(draw + 2.0**-54) / idf, np.inf)
+    rank = np.empty(len(idf), np.int64)
+    rank[np.argsort(late, kind="stable")] = np.arange(len(idf))
+    return np.where(frequency > 1, np.minimum(rank, NO_TERM), NO_TERM)
+
+
+def routing_terms(ids: np.ndarray, rank: np.ndarray) -> int:
+    """The ranks of the ROUTING_TERMS lowest-ranked terms as one number, the lowest in front."""
+    found = np.unique(rank[ids])[:ROUTING_TERMS].tolist()
+    key = 0
+    for place in found + [NO_TERM] * (ROUTING_TERMS - len(found)):
+        key = key << TERM_BITS | place
+    return key
+
+
+def _route(shared):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rank = shared.value
+        for batch in batches:
+            keys = [routing_terms(np.frombuffer(x, np.uint32), rank) for x in batch.column("ids").to_pylist()]
+            yield batch.append_column("route", pa.array(keys, pa.int64()))
+    return run
+
+
 class Index:
     """BM25 inverted index of a shard's rests."""
 
@@ -219,43 +252,38 @@ def fill_windows(ids: list[np.ndarray], index: Index, window: int) -> Iterator[l
 def _pack(shared, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         idf, mean_length = shared.value
-        for shard in key_runs(batches, "shard"):
-            base = shard.column("shard")[0].as_py() << 32
-            full = shard.filter(pa.compute.is_null(shard.column("ids")))
-            rests = shard.filter(pa.compute.is_valid(shard.column("ids")))
-            n_full = full.num_rows
-            names = [part.split()[0] for part in PACKED.split(", ")]
-            yield from full.select(names[:5]).append_column(
-                "sequence_id", pa.array(base + np.arange(n_full))).append_column(
-                "offset", pa.array(np.zeros(n_full, np.int64))).combine_chunks().to_batches()
-            if not rests.num_rows:
-                continue
-            ids = [np.frombuffer(x, np.uint32) for x in rests.column("ids").to_pylist()]
-            rows = []
-            for number, placed in enumerate(fill_windows(ids, Index(ids, idf, mean_length), window)):
-                offset = 0
-                for i, first, n in placed:
-                    rows.append((i, first, n, zlib.crc32(ids[i][first:first + n]),
-                                 base + n_full + number, offset))
-                    offset += n
-            piece, first, length, crc, sequence, offset = np.array(rows, np.int64).T
-            source = rests.select(["doc_id", "start", "doc_tokens"]).take(pa.array(piece)).combine_chunks()
-            yield pa.RecordBatch.from_arrays([
-                source.column("doc_id").combine_chunks(),
-                pa.array(source.column("start").to_numpy() + first),
-                pa.array(length), pa.array(crc), source.column("doc_tokens").combine_chunks(),
-                pa.array(sequence), pa.array(offset)], names)
+        batches = [b for b in batches if b.num_rows]
+        if not batches:
+            return
+        rests = pa.Table.from_batches(batches)
+        base = TaskContext.get().partitionId() << 32
+        ids = [np.frombuffer(x, np.uint32) for x in rests.column("ids").to_pylist()]
+        rows = []
+        for number, placed in enumerate(fill_windows(ids, Index(ids, idf, mean_length), window)):
+            offset = 0
+            for i, first, n in placed:
+                rows.append((i, first, n, zlib.crc32(ids[i][first:first + n]), 2 * (base + number), offset))
+                offset += n
+        piece, first, length, crc, sequence, offset = np.array(rows, np.int64).T
+        source = rests.select(["doc_id", "start", "doc_tokens"]).take(pa.array(piece)).combine_chunks()
+        yield pa.RecordBatch.from_arrays([
+            source.column("doc_id").combine_chunks(),
+            pa.array(source.column("start").to_numpy() + first),
+            pa.array(length), pa.array(crc), source.column("doc_tokens").combine_chunks(),
+            pa.array(sequence), pa.array(offset)], [part.split()[0] for part in PACKED.split(", ")])
     return run
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str,
-                   window: int = WINDOW) -> DataFrame:
+                   window: int = WINDOW, shard_pieces: int = SHARD_PIECES) -> DataFrame:
     """One row per piece: which ids of which document lie where in which sequence.
 
     Every document ends with END_ID, so a null or empty text is one id long. All
-    ids lie in exactly one piece. Repeated rows are packed one by one. Only the
-    columns doc_id and text are read. At most one sequence per shard isn't full.
-    The tokenizer file must exist on every worker.
+    ids lie in exactly one piece. Repeated rows are packed one by one, and equal scores
+    are taken in the order of the shard. Only the columns doc_id and text are read. At
+    most one sequence per shard isn't full. Full windows have odd sequence numbers,
+    those put together from rests have even ones. The tokenizer file must exist on
+    every worker.
     """
     path = fresh_path(spark, "token-pieces")
     write_table(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -268,11 +296,17 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str,
     frequency = np.zeros(int(counts["term"].max()) + 1 if len(counts) else 1)
     frequency[counts["term"]] = counts["n"]
     idf = np.log1p((size["n"] - frequency + 0.5) / (frequency + 0.5))
+    # Both hold a number per vocabulary entry, whatever the number of texts.
+    ranks = spark.sparkContext.broadcast(term_ranks(frequency, idf))
     shared = spark.sparkContext.broadcast((idf, size["mean"] or 1.0))
-    shards = max(1, -(-size["n"] // SHARD_PIECES))
-    return (pieces.withColumn("shard", F.col("slot") % shards)
-            .repartition("shard").sortWithinPartitions("shard", "slot")
-            .mapInArrow(_pack(shared, window), PACKED))
+    packed = (rests.mapInArrow(_route(ranks), STAGED + ", route long")
+              .repartitionByRange(max(1, -(-size["n"] // shard_pieces)), "route", "slot")
+              .sortWithinPartitions("route", "slot")
+              .mapInArrow(_pack(shared, window), PACKED))
+    full = pieces.where("ids is null").select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens",
+        (F.col("slot") * 2 + 1).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    return packed.unionByName(full)
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

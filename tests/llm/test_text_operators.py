@@ -191,6 +191,43 @@ def test_packing_places_every_id_once(spark, docs):
     assert sum(sum(r.length for r in p) < 64 for p in by_sequence.values()) <= 1
 
 
+def test_special_marks_in_texts_get_the_ids_of_a_plain_call():
+    path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
+    plain = packing.Tokenizer.from_file(path)
+    mark = plain.id_to_token(0)
+    rng = np.random.default_rng(5)
+    parts = [mark, " ", "  ", "\n", "word", "x", "é", "\u3000", "<|", "1"]
+    texts = ["".join(rng.choice(parts, 9)) for _ in range(3000)]
+    ids, borders = packing.document_ids(pa.array(texts), path)
+    for text, a, b in zip(texts, borders, borders[1:]):
+        assert ids[a:b].tolist() == plain.encode(text, add_special_tokens=False).ids + [0], text
+
+
+@pytest.mark.parametrize("shard_pieces", [2000, 40])
+def test_similar_texts_meet_in_one_and_in_many_shards(spark, shard_pieces):
+    # 40 topics with 10 texts each: 12 of a text's 20 words are its topic's own.
+    rng = np.random.default_rng(6)
+    rows = []
+    for i in range(400):
+        own = [f"{i % 40 * 1000 + k * 7 + 100000}" for k in rng.permutation(12)]
+        rows.append((i, " ".join([*own, *rng.choice(["the", "of", "and", "to", "in", "is"], 8)])))
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    found = packing.pack_documents(spark, table, os.path.join(TOKENIZERS, "byte_bpe_50k.json"), window=256,
+                                   shard_pieces=shard_pieces).toPandas()
+    together = found.merge(found, on="sequence_id")
+    together = together[together["doc_id_x"] != together["doc_id_y"]]
+    assert (together["doc_id_x"] % 40 == together["doc_id_y"] % 40).mean() > 0.5   # by chance: 0.02
+
+
+def test_full_windows_are_not_gathered_in_one_task(spark):
+    rows = [(i, f"{i} word " * 20_000) for i in range(8)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    packed = packing.pack_documents(spark, table, os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
+    per_task = packed.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert len(per_task) > 2 and per_task.max() < per_task.sum() / 2
+    assert packed.select("sequence_id").where("length = 1024").distinct().count() == packed.where("length = 1024").count()
+
+
 def test_windows_take_all_similar_rests_before_others():
     # 60 rests share one term with the first and 20 another, more frequent one; the shorter others share none.
     ids = [np.array([1, *range(10, 24), 2, 3], np.uint32)]
