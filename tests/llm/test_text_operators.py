@@ -1,6 +1,7 @@
 """Small made-up texts against brute-force versions, round trips and held-out accuracy."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -280,6 +281,48 @@ def test_url_rules_need_as_many_pages_in_large_tables(spark):
     assert [tuple(r) for r in url_rules.mine_rules(pages).collect()] == [(["host:bad"], 25, 1.0)]
 
 
+def test_mined_rules_are_those_of_a_search_over_all_combinations(spark):
+    rng = random.Random(8)
+    rows = []
+    for _ in range(400):
+        tokens = sorted(rng.sample("abcdef", rng.randrange(0, 5)))
+        rows.append((tokens, {"a", "b"} <= set(tokens) or "f" in tokens and rng.random() < 0.95))
+    found = {tuple(r.tokens): (r.pages, r.confidence) for r in
+             url_rules.mine_rules(spark.createDataFrame(rows, "tokens array<string>, bad boolean")).collect()}
+    sure = {}
+    for size in range(1, 7):
+        for rule in itertools.combinations("abcdef", size):
+            marks = [bad for tokens, bad in rows if set(rule) <= set(tokens)]
+            if sum(marks) >= 25 and sum(marks) / len(marks) >= url_rules.LEAST_CONFIDENCE:
+                sure[rule] = (sum(marks), sum(marks) / len(marks))
+    shortest = {rule: x for rule, x in sure.items()
+                if not any(sure.get(part, (0, 0))[1] >= x[1] for part in itertools.combinations(rule, len(rule) - 1))}
+    assert found == shortest and ("a", "b") in found
+
+
+def test_many_tokens_in_common_give_few_rules(spark):
+    deep = "/".join(f"part{i}" for i in range(25))
+    rows = [(i, f"http://bad.org/{deep}/{i}") for i in range(40)] + [(100 + i, f"http://good.org/{i}") for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    tokens = pages.select(url_rules.url_tokens(*url_rules.split_url(F.col("url"))).alias("tokens"),
+                          (F.col("page_id") < 100).alias("bad"))
+    assert url_rules.mine_rules(tokens).count() == 1
+    copies = tokens.where("bad").limit(1).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(30)))).drop("n")
+    assert url_rules.mine_rules(copies).count() == 1
+
+
+def test_listed_rules_teach_mined_ones(spark):
+    # The list blocks shop pages of two hosts and allows the others; a third host isn't listed.
+    rules = [("a.org", "/", "allow"), ("a.org", "/shop/", "block"), ("b.org", "/", "allow"), ("b.org", "/shop/", "block")]
+    rows = [(i, f"http://{'abc'[i % 3]}.org/{'shop' if i % 2 else 'news'}/{i}") for i in range(300)]
+    pages = spark.createDataFrame([(i, u, "kept") for i, u in rows], "page_id long, url string, tokens string")
+    found = url_rules.judge_urls(pages, rules=rules).collect()
+    assert len(found) == 300 and {r.tokens for r in found} == {"kept"}
+    assert all(r.verdict == ("block" if r.page_id % 2 else "allow") for r in found)
+    assert all((r.rule is None) == (r.page_id % 3 == 2) for r in found)
+    assert url_rules.judge_urls(pages.limit(0)).count() == 0
+
+
 def test_nearest_vectors_reach_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.standard_normal((1500, 24)).astype(np.float32)
