@@ -152,21 +152,26 @@ def term_ranks(frequency: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return np.where(frequency > 1, np.minimum(rank, NO_TERM), NO_TERM)
 
 
-def routing_terms(ids: np.ndarray, rank: np.ndarray) -> int:
-    """The ranks of the ROUTING_TERMS lowest-ranked terms as one number, the lowest in front."""
-    found = np.unique(rank[ids])[:ROUTING_TERMS].tolist()
-    key = 0
-    for place in found + [NO_TERM] * (ROUTING_TERMS - len(found)):
-        key = key << TERM_BITS | place
-    return key
+def routing_keys(column: pa.Array, rank: np.ndarray) -> np.ndarray:
+    """For each row of ids, its ROUTING_TERMS lowest different ranks as one number, the lowest in front."""
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    borders = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1] // 4
+    places = rank[np.frombuffer(data, np.uint32, borders[-1])[borders[0]:]]
+    starts, sizes = borders[:-1] - borders[0], np.diff(borders)
+    keys = np.zeros(len(column), np.int64)
+    for _ in range(ROUTING_TERMS):
+        lowest = np.minimum.reduceat(places, starts)
+        keys = keys << TERM_BITS | lowest
+        places[places == np.repeat(lowest, sizes)] = NO_TERM
+    return keys
 
 
 def _route(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank = shared.value
         for batch in batches:
-            keys = [routing_terms(np.frombuffer(x, np.uint32), rank) for x in batch.column("ids").to_pylist()]
-            yield batch.append_column("route", pa.array(keys, pa.int64()))
+            if batch.num_rows:
+                yield batch.append_column("route", pa.array(routing_keys(batch.column("ids"), shared.value)))
     return run
 
 

@@ -204,6 +204,16 @@ def test_special_marks_in_texts_get_the_ids_of_a_plain_call():
         assert ids[a:b].tolist() == plain.encode(text, add_special_tokens=False).ids + [0], text
 
 
+def test_routing_keys_hold_the_lowest_ranks():
+    rng = np.random.default_rng(7)
+    rank = rng.permutation(50)
+    rows = [rng.integers(0, 50, rng.integers(1, 9)).astype(np.uint32) for _ in range(200)]
+    keys = packing.routing_keys(pa.array([x.tobytes() for x in rows]).slice(3), rank)
+    for ids, key in zip(rows[3:], keys.tolist()):
+        lowest = (sorted({int(rank[i]) for i in ids}) + [packing.NO_TERM] * 3)[:3]
+        assert key == (lowest[0] << 42) + (lowest[1] << 21) + lowest[2]
+
+
 @pytest.mark.parametrize("shard_pieces", [2000, 40])
 def test_similar_texts_meet_in_one_and_in_many_shards(spark, shard_pieces):
     # 40 topics with 10 texts each: 12 of a text's 20 words are its topic's own.
