@@ -7,7 +7,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -160,6 +160,11 @@ def _composed(text: pd.Series) -> pd.Series:
     return text.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")
 
 
+def series_key(store_menu: str) -> Column:
+    """The key that all spellings of a series share: composed Unicode without outer spaces."""
+    return F.trim(_composed(store_menu)).alias("series_key")
+
+
 def series_spelling_merge(spark: SparkSession, root: str) -> DataFrame:
     """One history per series over all spellings of its key, the latest received row winning.
 
@@ -169,7 +174,7 @@ def series_spelling_merge(spark: SparkSession, root: str) -> DataFrame:
     rows = clean_rows(read_table(spark, root, "menu_sales"))
     spellings_path, panel_path = fresh_path(spark, "series-spellings"), fresh_path(spark, "merged-panel")
     keys = rows.select("store_menu").distinct()
-    write_table(keys.select("store_menu", F.trim(_composed("store_menu")).alias("series_key")), spellings_path)
+    write_table(keys.select("store_menu", series_key("store_menu")), spellings_path)
     spellings = spark.read.parquet(spellings_path)
     counts = spellings.groupBy("series_key").agg(F.count("*").alias("n_spellings"))
     # A null quantity loses to any number received at the same time.
@@ -202,3 +207,33 @@ FROM ranked r JOIN (SELECT series_key, count(DISTINCT store_menu) AS n_spellings
   USING (series_key)
 WHERE r.r = 1
 """
+
+
+def store_context_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each store's trained series that occur in each forecast context.
+
+    A low share hints at a closed or renamed menu. Spellings of one series count once,
+    and stores without any series in a context are listed with a share of 0.
+    """
+    recent = clean_contexts(spark, root).select("context", "store_menu").distinct()
+    # One name per context file.
+    contexts = sorted(r["context"] for r in recent.select("context").distinct().collect())
+    trained = (clean_panel(spark, root).select("store_menu").distinct().select(series_key("store_menu")).distinct())
+    present = (recent.select("context", series_key("store_menu")).distinct().join(trained, "series_key")
+               .groupBy("context", store_of("series_key").alias("store")).agg(F.count("*").alias("n_present")))
+    names = F.array(*[F.lit(c) for c in contexts]).cast("array<string>")
+    return (trained.groupBy(store_of("series_key").alias("store")).agg(F.count("*").alias("n_trained"))
+            .select(F.explode(names).alias("context"), "store", "n_trained")
+            .join(present, ["context", "store"], "left").na.fill(0, ["n_present"])
+            .withColumn("share", F.col("n_present") / F.col("n_trained")))
+
+
+STORE_CONTEXT_COVERAGE_SQL = CONTEXT_SQL + """
+, trained AS (SELECT DISTINCT trim(nfc_normalize(store_menu), ' ') AS series_key FROM clean_panel),
+recent AS (SELECT DISTINCT context, trim(nfc_normalize(store_menu), ' ') AS series_key FROM clean_context)
+SELECT c.context, split_part(t.series_key, '_', 1) AS store, count(*) AS n_trained,
+       count(r.series_key) AS n_present, count(r.series_key) / count(*) AS share
+FROM trained t CROSS JOIN (SELECT DISTINCT context FROM recent) c
+LEFT JOIN recent r ON r.context = c.context AND r.series_key = t.series_key
+GROUP BY 1, 2
+"""

@@ -18,7 +18,7 @@ from almanac.functions.keys import context_of
 from almanac.functions.numeric import nan_to_null
 from almanac.sources.sales import clean_rows
 from almanac.sources.tables import read_table, require_columns
-from almanac.storage import table_path, write_table
+from almanac.storage import input_path, write_table
 
 CONTEXT_KEY = ["context", "store_menu", "sale_date"]
 
@@ -59,14 +59,14 @@ def ingest_contexts(spark: SparkSession, root: str) -> DataFrame:
     tagged = tag_contexts(raw)
     write_table(tagged.where(F.col("day").isNull()).drop("day")
                 .withColumn("reason", F.lit("malformed sale_date")),
-                table_path(spark, "contexts", "quarantine"))
-    clean_path = table_path(spark, "contexts", "clean")
+                input_path(spark, root, "contexts", "quarantine"))
+    clean_path = input_path(spark, root, "contexts", "clean")
     write_table(build_clean_contexts(raw, training_series(read_table(spark, root, "menu_sales"))),
                 clean_path)
     clean = spark.read.parquet(clean_path)
     write_table(clean.where(~F.col("known")).groupBy("context", "store_menu")
                 .agg(F.count(F.lit(1)).alias("rows")),
-                table_path(spark, "contexts", "unknown_series"))
+                input_path(spark, root, "contexts", "unknown_series"))
     return clean
 
 

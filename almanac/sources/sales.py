@@ -16,15 +16,21 @@ combine, so neither a hot store nor a hot group of copies makes a hot task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.functions.dates import strict_date
 from almanac.functions.numeric import nan_to_null
 from almanac.sources.tables import read_table
-from almanac.storage import table_path, write_table
+from almanac.storage import input_path, materialize, write_table
 
 PANEL_KEY = ["store_menu", "sale_date"]
+STORED_PANEL = "store_menu string, sale_date date, qty double, received_at timestamp_ntz, sale_month int"
+
+
+def sale_month(day: str) -> Column:
+    """The month of a day as a number such as 202406."""
+    return F.year(day) * 100 + F.month(day)
 
 
 def tag_valid(raw: DataFrame) -> DataFrame:
@@ -75,8 +81,8 @@ def ingest_sales(spark: SparkSession, root: str) -> DataFrame:
     its output instead of appending to it. Returns the written clean table.
     """
     raw = read_table(spark, root, "menu_sales")
-    clean_path = table_path(spark, "sales", "clean")
-    quarantine_path = table_path(spark, "sales", "quarantine")
+    clean_path = input_path(spark, root, "sales", "clean")
+    quarantine_path = input_path(spark, root, "sales", "quarantine")
     write_table(quarantined_rows(raw), quarantine_path)
     write_table(build_clean_panel(raw), clean_path)
     return spark.read.parquet(clean_path)
@@ -99,26 +105,46 @@ def upsert_latest(stored: DataFrame, updates: DataFrame) -> DataFrame:
                     F.when(take_update, F.col("u_at")).otherwise(F.col("s_at")).alias("received_at")))
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The panel stored at path, with the month that its files are laid out by."""
+    return spark.read.schema(STORED_PANEL).parquet(path)
+
+
+def store_panel(panel: DataFrame, path: str, replace: str = "static") -> None:
+    """Write the panel by month. With replace="dynamic", months without a row in panel stay as they are."""
+    (panel.withColumn("sale_month", sale_month("sale_date")).write.mode("overwrite")
+     .option("partitionOverwriteMode", replace).partitionBy("sale_month").parquet(path))
+
+
+def merge_into_stored(spark: SparkSession, late: DataFrame, path: str, quarantine_path: str) -> None:
+    """Upsert raw late rows into the panel stored at path, and add malformed ones to the quarantine.
+
+    Only the months that the late rows touch are read and written again. Merging the
+    same rows once more changes nothing in the panel.
+    """
+    write_table(quarantined_rows(late), quarantine_path, mode="append")
+    updates = materialize(build_clean_panel(late))
+    months = [r["m"] for r in updates.select(sale_month("sale_date").alias("m")).distinct().collect()]
+    if months:
+        touched = read_stored(spark, path).where(F.col("sale_month").isin(months))
+        store_panel(materialize(upsert_latest(touched, updates)), path, replace="dynamic")
+
+
 def merge_late_sales(spark: SparkSession, root: str,
                      cutoff: str = "2024-06-01 00:00:00") -> DataFrame:
-    """Build the clean table from rows received before ``cutoff``, then upsert later rows.
+    """Store the panel of rows received before ``cutoff``, then merge the later rows into it.
 
-    The base table is written first; rows received at or after the cutoff are
-    validated (malformed ones quarantined), reduced to the latest row per key
-    and merged into the stored table. The result equals the clean panel over
-    all rows, whatever the cutoff.
+    The result is the stored table after the merge. It equals the clean panel over all
+    rows, whatever the cutoff. Malformed rows of both parts end in one quarantine table.
     """
     raw = read_table(spark, root, "menu_sales")
     cut = F.lit(cutoff).cast("timestamp_ntz")
-    base_path = table_path(spark, "sales_merge", "base")
-    merged_path = table_path(spark, "sales_merge", "merged")
-    write_table(build_clean_panel(raw.where(F.col("received_at") < cut)), base_path)
-    late = raw.where(F.col("received_at") >= cut)
-    write_table(quarantined_rows(late), table_path(spark, "sales_merge", "quarantine"))
-    updates = build_clean_panel(late)
-    merged = upsert_latest(spark.read.parquet(base_path), updates)
-    write_table(merged, merged_path)
-    return spark.read.parquet(merged_path).select("store_menu", "sale_date", "qty", "received_at")
+    path, quarantine_path = (input_path(spark, root, "sales_merge", name) for name in ("panel", "quarantine"))
+    early = raw.where(F.col("received_at") < cut)
+    write_table(quarantined_rows(early), quarantine_path)
+    store_panel(build_clean_panel(early), path)
+    merge_into_stored(spark, raw.where(F.col("received_at") >= cut), path, quarantine_path)
+    return read_stored(spark, path).drop("sale_month")
 
 
 # DuckDB statement of the clean panel over the raw menu_sales table; the other

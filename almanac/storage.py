@@ -7,6 +7,7 @@ here: a folder on one machine would not survive the loss of that machine.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark import StorageLevel
@@ -38,6 +39,11 @@ def table_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "almanac", *parts])
 
 
+def input_path(spark: SparkSession, folder: str, *parts: str) -> str:
+    """Path of a job table that belongs to one input folder, so that jobs on other inputs leave it alone."""
+    return table_path(spark, "inputs", hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:12], *parts)
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run's intermediate table."""
     return table_path(spark, "scratch", f"{name}-{uuid.uuid4().hex[:12]}")
