@@ -8,12 +8,16 @@ tokens of one. Rules are found through an inverted index on their rarest token,
 URL is compared with every rule.
 
 The number of combinations stays small: tokens that always occur together count as
-one, a URL takes part with its RULE_TOKENS most telling tokens, and a rule is left out
-when a part of it is as sure.
+one, and a rule is left out when a part of it is as sure. FP-growth lists all
+combinations of a URL's tokens. Where URLs have more than LISTED_TOKENS telling ones,
+combinations are grown token by token instead, and only while they can still give a
+rule. Both ways find the same rules.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +34,7 @@ LISTED_RULES = [
 ]
 LEAST_CONFIDENCE = 0.9
 LEAST_PAGES = 25
-RULE_TOKENS = 8
+LISTED_TOKENS = 8
 BAD = "=bad"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -60,7 +64,7 @@ def url_tokens(host: Column, path: Column) -> Column:
 
 
 def telling_tokens(labelled: DataFrame, least_pages: int) -> DataFrame:
-    """Tokens (token, share of bad pages) of at least that many bad pages, one of those with equal evidence."""
+    """Tokens of at least that many bad pages, one of those with equal evidence."""
     # Tokens with the same pages have the same number and the same sum of page hashes.
     evidence = (labelled.select(F.explode("tokens").alias("token"), "bad", "page")
                 .groupBy("token").agg(F.count("*").alias("pages"), F.count_if("bad").alias("bad_pages"),
@@ -68,7 +72,7 @@ def telling_tokens(labelled: DataFrame, least_pages: int) -> DataFrame:
     return (evidence.where(F.col("bad_pages") >= least_pages)
             .groupBy("pages", "bad_pages", "which")
             .agg(F.min(F.struct(F.length("token"), "token"))["token"].alias("token"))
-            .select("token", (F.col("bad_pages") / F.col("pages")).alias("share")))
+            .select("token"))
 
 
 def shortest_rules(rules: DataFrame) -> DataFrame:
@@ -80,6 +84,51 @@ def shortest_rules(rules: DataFrame) -> DataFrame:
     return rules.join(needless, "tokens", "left_anti")
 
 
+def listed_combinations(items: DataFrame, least_pages: int) -> DataFrame:
+    """All combinations (tokens, pages, freq) of at least that many bad pages, by FP-growth.
+
+    items has sets of tokens (items) with their numbers of pages (freq) and of bad ones (pages).
+    pages and freq of a combination are those of the pages with all its tokens.
+    """
+    good = F.array_repeat("items", (F.col("freq") - F.col("pages")).cast("int"))
+    bad = F.array_repeat(F.array_append("items", F.lit(BAD)), F.col("pages").cast("int"))
+    rows = materialize(items.select(F.explode(F.concat(good, bad)).alias("items")))
+    # Half a page less, as the share times the number of rows is rounded up.
+    found = FPGrowth(itemsCol="items", minSupport=(least_pages - 0.5) / rows.count()).fit(rows).freqItemsets
+    found = materialize(found.select(F.array_sort("items").alias("items"), "freq"))
+    with_bad = found.where(F.array_contains("items", BAD) & (F.size("items") > 1)).select(
+        F.array_remove("items", BAD).alias("tokens"), F.col("freq").alias("pages"))
+    return with_bad.join(found.withColumnRenamed("items", "tokens"), "tokens")
+
+
+def grown_combinations(items: DataFrame, least_pages: int) -> DataFrame:
+    """Those of the listed combinations of which no part is needlessly long or on bad pages only.
+
+    The others can't be among the shortest rules: one of their parts is as sure. A combination
+    is needlessly long when a part of it has the same pages.
+    """
+    alike = items.groupBy("items").agg(F.sum("freq").alias("freq"), F.sum("pages").alias("pages"))
+    grown = materialize(alike.withColumn("token", F.explode("items")).withColumn("tokens", F.array("token")))
+    found, open_ones = [], None
+    while True:
+        counted = (grown.groupBy("tokens").agg(F.sum("pages").alias("pages"), F.sum("freq").alias("freq"))
+                   .where(F.col("pages") >= least_pages))
+        if open_ones is not None:
+            parts = open_ones.select(F.col("tokens").alias("part"), F.col("freq").alias("part_freq"))
+            counted = (counted.withColumn("token", F.explode("tokens"))
+                       .withColumn("part", F.array_remove("tokens", F.col("token"))).join(parts, "part")
+                       .where(F.col("part_freq") > F.col("freq")).groupBy("tokens", "pages", "freq").count()
+                       .where(F.col("count") == F.size("tokens")).drop("count"))
+        found.append(materialize(counted))
+        open_ones = found[-1].where(F.col("pages") < F.col("freq"))
+        if open_ones.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        grown = materialize(
+            grown.join(open_ones.select("tokens"), "tokens")
+            .withColumn("token", F.explode(F.filter("items", lambda x: x > F.col("token"))))
+            .withColumn("tokens", F.array_append("tokens", F.col("token"))))
+
+
 def mine_rules(labelled: DataFrame, least_confidence: float = LEAST_CONFIDENCE,
                least_pages: int = LEAST_PAGES) -> DataFrame:
     """Token combinations (tokens, pages, confidence) that mark bad pages.
@@ -93,23 +142,14 @@ def mine_rules(labelled: DataFrame, least_confidence: float = LEAST_CONFIDENCE,
     telling = materialize(telling_tokens(labelled, least_pages))
     if telling.isEmpty():
         return spark.createDataFrame([], "tokens array<string>, pages long, confidence double")
-    items = (labelled.groupBy("page", "tokens", "bad").agg(F.count("*").cast("int").alias("copies"))
-             .withColumn("token", F.explode("tokens")).join(telling, "token")
-             .groupBy("page", "bad", "copies")
-             .agg(F.array_sort(F.collect_list(F.struct(-F.col("share"), "token"))).alias("found"))
-             .withColumn("items", F.slice("found.token", 1, RULE_TOKENS))
-             .select(F.when(F.col("bad"), F.array_append("items", F.lit(BAD))).otherwise(F.col("items")).alias("items"),
-                     F.explode(F.sequence(F.lit(1), "copies"))).select("items"))
-    items = materialize(items)
-    # Half a page less, as the share times the number of rows is rounded up.
-    found = FPGrowth(itemsCol="items", minSupport=(least_pages - 0.5) / items.count()).fit(items).freqItemsets
-    found = materialize(found.select(F.array_sort("items").alias("items"), "freq"))
-    with_bad = found.where(F.array_contains("items", BAD) & (F.size("items") > 1)).select(
-        F.array_remove("items", BAD).alias("tokens"), F.col("freq").alias("pages"))
-    alone = found.withColumnRenamed("items", "tokens")
+    items = materialize(
+        labelled.groupBy("page", "tokens").agg(F.count("*").alias("freq"), F.count_if("bad").alias("pages"))
+        .withColumn("token", F.explode("tokens")).join(telling, "token")
+        .groupBy("page", "freq", "pages").agg(F.array_sort(F.collect_set("token")).alias("items")))
+    longest = items.agg(F.max(F.size("items"))).first()[0]
+    combinations = (listed_combinations if longest <= LISTED_TOKENS else grown_combinations)(items, least_pages)
     return shortest_rules(
-        with_bad.join(alone, "tokens")
-        .select("tokens", "pages", (F.col("pages") / F.col("freq")).alias("confidence"))
+        combinations.select("tokens", "pages", (F.col("pages") / F.col("freq")).alias("confidence"))
         .where(F.col("confidence") >= least_confidence))
 
 

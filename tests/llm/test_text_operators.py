@@ -310,6 +310,28 @@ def test_mined_rules_are_those_of_a_search_over_all_combinations(spark):
     assert found == shortest and ("a", "b") in found
 
 
+def test_rules_of_urls_with_many_tokens_are_those_of_a_search_over_all_combinations(spark):
+    # Each of x and y alone tells less than all other tokens: only both together mark a bad page.
+    rng = random.Random(9)
+    rows = []
+    for k in range(600):
+        bad = k % 3 == 0
+        tokens = {t for t in "abcdefghij" if rng.random() < (0.95 if bad else 0.3)}
+        rows.append((sorted(tokens | (set("xy") if bad else {"xy"[k % 2]})), bad))
+    found = {tuple(r.tokens): (r.pages, r.confidence) for r in
+             url_rules.mine_rules(spark.createDataFrame(rows, "tokens array<string>, bad boolean")).collect()}
+    names = "abcdefghijxy"
+    bits = [(sum(1 << names.index(t) for t in tokens), bad) for tokens, bad in rows]
+    sure = {}
+    for rule in range(1, 1 << len(names)):
+        marks = [bad for tokens, bad in bits if tokens & rule == rule]
+        if sum(marks) >= 25 and sum(marks) / len(marks) >= url_rules.LEAST_CONFIDENCE:
+            sure[rule] = (sum(marks), sum(marks) / len(marks))
+    shortest = {tuple(t for k, t in enumerate(names) if rule >> k & 1): x for rule, x in sure.items()
+                if not any(rule >> k & 1 and sure.get(rule ^ 1 << k, (0, 0))[1] >= x[1] for k in range(len(names)))}
+    assert found == shortest and found["x", "y"] == (200, 1.0)
+
+
 def test_many_tokens_in_common_give_few_rules(spark):
     deep = "/".join(f"part{i}" for i in range(25))
     rows = [(i, f"http://bad.org/{deep}/{i}") for i in range(40)] + [(100 + i, f"http://good.org/{i}") for i in range(40)]
