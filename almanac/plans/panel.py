@@ -173,39 +173,29 @@ def sales_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
     Copies collapse first in an aggregation with a map-side combine, so a hot
     group of copies never lands in one task; the distinct rows are then hashed
-    by series once and both remaining levels (sale days, series) reuse that.
+    by series once, for the days' figures and the series' alike. A valid day has
+    one spelling, so the rows of a day are those with the same sale_date.
     """
     raw = tag_valid(read_table(spark, root, "menu_sales"))
     distinct_rows = (raw.groupBy("store_menu", "sale_date", "received_at")
-                     .agg(F.count(F.lit(1)).alias("copies"), F.first("day").alias("day"),
-                          F.max(nan_to_null("qty")).alias("qty"))
+                     .agg(F.count(F.lit(1)).alias("copies"), F.max(nan_to_null("qty")).alias("qty"))
                      .repartition("store_menu"))
-    days = (distinct_rows.where(F.col("day").isNotNull())
-            .groupBy("store_menu", "day")
-            .agg(F.count(F.lit(1)).alias("versions"),
-                 F.max_by("qty", "received_at").alias("qty")))
-    per_key_raw = distinct_rows.groupBy("store_menu").agg(
-        F.sum("copies").alias("raw_rows"),
-        F.sum(F.when(F.col("day").isNull(), F.col("copies")).otherwise(0)).alias("bad_date_rows"),
-        F.sum(F.col("copies") - 1).alias("repeat_rows"))
-    per_key_days = days.groupBy("store_menu").agg(
-        F.count_if(F.col("versions") >= 2).alias("corrected_keys"),
-        F.count_if(F.col("qty").isNull()).alias("null_qty"),
-        F.count_if(F.col("qty") < 0).alias("negative_qty"),
-        F.min("day").alias("first_date"),
-        F.max("day").alias("last_date"),
-        F.count(F.lit(1)).alias("_days"))
-    zero = F.lit(0).cast("long")
-    return (per_key_raw.join(per_key_days, "store_menu", "left")
-            .select("store_menu", F.col("raw_rows").cast("long").alias("raw_rows"),
-                    F.col("bad_date_rows").cast("long").alias("bad_date_rows"),
-                    F.col("repeat_rows").cast("long").alias("repeat_rows"),
-                    F.coalesce("corrected_keys", zero).alias("corrected_keys"),
-                    F.coalesce("null_qty", zero).alias("null_qty"),
-                    F.coalesce("negative_qty", zero).alias("negative_qty"),
-                    "first_date", "last_date",
-                    (F.datediff("last_date", "first_date") + 1 - F.col("_days"))
-                    .cast("long").alias("missing_days")))
+    days = (tag_valid(distinct_rows.groupBy("store_menu", "sale_date")
+                      .agg(F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("copies"),
+                           F.max_by("qty", "received_at").alias("qty"))))
+    is_day = F.col("day").isNotNull()
+    return (days.groupBy("store_menu")
+            .agg(F.sum("copies").alias("raw_rows"),
+                 F.sum(F.when(is_day, 0).otherwise(F.col("copies"))).alias("bad_date_rows"),
+                 F.sum(F.col("copies") - F.col("versions")).alias("repeat_rows"),
+                 F.count_if(is_day & (F.col("versions") >= 2)).alias("corrected_keys"),
+                 F.count_if(is_day & F.col("qty").isNull()).alias("null_qty"),
+                 F.count_if(is_day & (F.col("qty") < 0)).alias("negative_qty"),
+                 F.min("day").alias("first_date"),
+                 F.max("day").alias("last_date"),
+                 F.count("day").alias("_days"))
+            .withColumn("missing_days", (F.datediff("last_date", "first_date") + 1 - F.col("_days")).cast("long"))
+            .drop("_days"))
 
 
 SALES_QUALITY_REPORT_SQL = CLEAN_PANEL_SQL + """

@@ -33,3 +33,9 @@ def test_approx_series_per_store_within_five_percent(spark, root):
         g = got[(e.store, e.month)]
         assert g.n_rows == e.rows
         assert abs(g.approx_series - e.n) <= 0.05 * e.n
+
+
+def test_quality_report_goes_through_the_sales_once(spark, root, capsys):
+    panel.sales_quality_report(spark, root).explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and plan.count("FileScan") == 1
