@@ -7,6 +7,8 @@ rules in :mod:`almanac.sources.sales`.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -287,9 +289,13 @@ def approx_positive_quartiles(spark: SparkSession, root: str, accuracy: int = 10
 
 
 def approx_series_per_store(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct series per store and month from HyperLogLog++ sketches (relative error rsd)."""
+    """Distinct series per store and month from HyperLogLog sketches (relative error rsd).
+
+    A sketch of few series takes only the space of these, so many small stores need little memory.
+    """
     p = clean_panel(spark, root)
+    registers = math.ceil(2 * math.log2(1.04 / rsd))
     return (p.groupBy(store_of("store_menu").alias("store"),
                       F.trunc("sale_date", "month").alias("month"))
-            .agg(F.approx_count_distinct("store_menu", rsd).cast("double").alias("approx_series"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("store_menu", registers)).cast("double").alias("approx_series"),
                  F.count(F.lit(1)).alias("n_rows")))

@@ -35,6 +35,16 @@ def test_approx_series_per_store_within_five_percent(spark, root):
         assert abs(g.approx_series - e.n) <= 0.05 * e.n
 
 
+def test_few_series_are_counted_exactly(spark, tmp_path):
+    # Their sketches hold the series themselves, not a full set of registers.
+    rows = spark.range(8000).select(
+        F.lit("2024-01-05").alias("sale_date"), F.format_string("shop%d_item%d", F.col("id") % 20, "id").alias("store_menu"),
+        F.lit(1.0).alias("qty"), F.lit("2024-01-06").cast("timestamp_ntz").alias("received_at"))
+    rows.write.parquet(str(tmp_path / "menu_sales.parquet"))
+    got = panel.approx_series_per_store(spark, str(tmp_path)).collect()
+    assert [r.approx_series for r in got] == [400.0] * 20
+
+
 def test_quality_report_goes_through_the_sales_once(spark, root, capsys):
     panel.sales_quality_report(spark, root).explain()
     plan = capsys.readouterr().out
