@@ -35,7 +35,10 @@ TOTALS_LOG = "store string, sale_date date, total_qty double, n_series long, bat
 
 
 def read_sales_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """menu_sales files as a stream with the declared schema, oldest files first."""
+    """menu_sales files as a stream with the declared schema, oldest files first.
+
+    Every batch is merged with the rows before it, so many small files are best taken together.
+    """
     return (spark.readStream.schema(SCHEMAS["menu_sales"])
             .option("maxFilesPerTrigger", files_per_batch)
             .option("recursiveFileLookup", "true")
@@ -51,14 +54,15 @@ def upsert_batch(batch: DataFrame, batch_id: int, table: str, compact_every: int
     """Quarantine malformed rows and add the batch's latest rows per key to the table.
 
     With ``compact_every`` > 0, every that many batches the table is compacted
-    into a snapshot, so reads do not grow with the number of batches.
+    into a snapshot, so reads do not grow with the number of batches. Returns the
+    rows added, read from the table.
     """
     _write_partition(quarantined_rows(batch), f"{table}/quarantine", batch_id)
-    reduced = build_clean_panel(batch)
-    _write_partition(reduced, f"{table}/log", batch_id)
+    _write_partition(build_clean_panel(batch), f"{table}/log", batch_id)
     if compact_every > 0 and (batch_id + 1) % compact_every == 0:
         compact_panel(batch.sparkSession, table, batch_id)
-    return reduced
+    return (batch.sparkSession.read.schema(PANEL_LOG).parquet(f"{table}/log")
+            .where(F.col("batch") == batch_id).drop("batch"))
 
 
 def _last_compaction(spark: SparkSession, table: str) -> int | None:
