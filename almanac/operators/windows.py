@@ -128,15 +128,14 @@ def sequence_windows(panel: DataFrame, n_in: int = 28, n_out: int = 7, value: st
     """Stride-one samples: ``n_in`` input values and the ``n_out`` that follow.
 
     A series of n rows gives n - n_in - n_out + 1 samples (none when shorter).
-    Values are wrapped in structs before collecting so that nulls keep their
-    places in the arrays.
     """
     w = _spec([key], order)
-    wrapped = F.struct(F.col(value).alias("v"))
-    inputs = F.collect_list(wrapped).over(w.rowsBetween(0, n_in - 1))
-    targets = F.collect_list(wrapped).over(w.rowsBetween(n_in, n_in + n_out - 1))
+
+    def values(first: int, n: int) -> Column:
+        return F.array(*[F.lead(value, k).over(w) for k in range(first, first + n)])
+
     return (panel
-            .select(key, F.col(order).alias("start_date"),
-                    F.transform(inputs, lambda s: s["v"]).alias("inputs"),
-                    F.transform(targets, lambda s: s["v"]).alias("targets"))
-            .where(F.size("targets") == n_out))
+            .select(key, F.col(order).alias("start_date"), values(0, n_in).alias("inputs"),
+                    values(n_in, n_out).alias("targets"),
+                    F.lead(F.lit(True), n_in + n_out - 1, False).over(w).alias("_whole"))
+            .where("_whole").drop("_whole"))
