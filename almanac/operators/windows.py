@@ -59,7 +59,7 @@ def rolling_columns(value: str = "qty", partition=("store_menu",), order: str =
         "mean28": lambda: _full(value, p, order, 28, F.avg(v).over(prev(28))),
         "roll7_std": lambda: _full(value, p, order, 7, F.stddev_samp(v).over(prev(7))),
         "roll7_median": lambda: _full(value, p, order, 7,
-                                      F.percentile(v, F.lit(0.5)).over(prev(7))),
+                                      F.array_sort(F.array(*[lagged(k) for k in range(1, 8)]))[3].cast("double")),
         "min28": lambda: _full(value, p, order, 28, F.min(v).over(prev(28))),
         "max28": lambda: _full(value, p, order, 28, F.max(v).over(prev(28))),
         "zeros7": lambda: F.when(F.count(F.lit(1)).over(prev(7)) == 7,
