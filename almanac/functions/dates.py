@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 BASIC_CALENDAR = ["year", "month", "day", "weekday", "is_weekend"]
 CYCLICAL = ["month_sin", "month_cos", "wday_sin", "wday_cos"]
@@ -21,7 +21,7 @@ def strict_date(text: Column | str) -> Column:
     impossible days such as 2023-02-30.
     """
     col = F.col(text) if isinstance(text, str) else text
-    return F.when(col.rlike(ISO_DATE_PATTERN), F.try_to_date(col, "yyyy-MM-dd"))
+    return F.when(col.rlike(ISO_DATE_PATTERN), col.try_cast("date"))
 
 
 def _cyc(value: Column, period: float, fn) -> Column:
