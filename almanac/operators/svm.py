@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from almanac.storage import materialize
 
 
-ROWS_PER_TASK = 200_000
+TASK_VALUES = 25_600_000   # features of a task's rows, about 200 MB
 
 
 @dataclass
@@ -116,17 +116,19 @@ def fit_kernel_svm(train: DataFrame, cols: list[str], label: str, c: float = 1.0
         var = pooled_variance(train, cols)
         gamma = 1.0 / (len(cols) * var) if var > 0 else 1.0
     fmap = fourier_map(gamma, len(cols), n_features, seed)
-    classes = sorted(r[label] for r in train.select(label).distinct().collect())
+    sizes = {r[label]: int(r["count"]) for r in train.groupBy(label).count().collect()}
+    classes = sorted(sizes)
     index = {v: i for i, v in enumerate(classes)}
+    counts = {i: sizes[v] for v, i in index.items()}
+    # Each solver iteration is one Spark job; small inputs need few tasks per job.
+    tasks = max(1, -(-sum(counts.values()) * n_features // TASK_VALUES))
+    if tasks > 1:
+        train = train.repartition(tasks)
     mapping = F.create_map(*[x for v, i in index.items() for x in (F.lit(v), F.lit(i))])
     featured = (train.withColumn("_y", mapping[F.col(label)])
                 .withColumn("features", array_to_vector(fmap.columns(cols)))
                 .select("_y", "features"))
-    featured = materialize(featured)
-    counts = {int(r["_y"]): int(r["count"]) for r in featured.groupBy("_y").count().collect()}
-    # Each solver iteration is one Spark job; small inputs need few tasks per job.
-    tasks = max(1, min(featured.rdd.getNumPartitions(), -(-sum(counts.values()) // ROWS_PER_TASK)))
-    featured = featured.coalesce(tasks)
+    featured = materialize(featured).coalesce(tasks)
 
     def fit_pair(pair):
         a, b = pair

@@ -5,6 +5,7 @@ from fractions import Fraction
 import numpy as np
 from pyspark.sql import functions as F
 
+from almanac.operators import svm
 from almanac.operators.knn import cell_size, nearest_neighbour
 from almanac.operators.splits import holdout_split, stratified_quotas, stratified_split
 from almanac.operators.svm import FourierMap, KernelSVM, fit_kernel_svm
@@ -96,3 +97,18 @@ def test_accuracy_counts_only_test_rows(spark):
     frame = spark.createDataFrame(rows, "truth string, found string, is_test boolean")
     assert tuple(_accuracy(frame, "truth", "found").first()) == (2, 4, 2, 0.5)
     assert tuple(_accuracy(frame.where("not is_test"), "truth", "found").first()) == (2, 0, 0, None)
+
+
+def test_solver_tasks_hold_few_features_however_the_input_is_split(spark, monkeypatch):
+    tasks = []
+
+    class Solver(svm.LinearSVC):
+        def fit(self, rows, params=None):
+            tasks.append(rows.rdd.getNumPartitions())
+            return super().fit(rows, params)
+
+    monkeypatch.setattr(svm, "LinearSVC", Solver)
+    monkeypatch.setattr(svm, "TASK_VALUES", 16_000)
+    points = spark.range(0, 2000, 1, 1).select(((F.col("id") % 40) / 20 - 1).alias("x1"), (F.col("id") / 1000 - 1).alias("x2"))
+    fit_kernel_svm(points.withColumn("label", F.col("x1") * F.col("x2") > 0), ["x1", "x2"], "label", n_features=64, max_iter=2)
+    assert tasks == [8]
