@@ -92,3 +92,12 @@ def test_wide_table_has_a_column_for_any_name(spark):
     wide = wide_table(spark.createDataFrame(cells, "row_label string, row_pos int, store_menu string, qty double"), names)
     assert wide.columns[1:] == names
     assert [tuple(r) for r in wide.collect()] == [("r1", 7.0, None, None), ("r2", 0.0, 1.0, 2.0)]
+
+
+def test_wide_table_plan_does_not_grow_with_the_series(spark):
+    names = [f"가게_메뉴{i}" for i in range(1500)]
+    cells = [(f"TEST_00+{day}일", day, name, float(i * day)) for day in (2, 1) for i, name in enumerate(names) if i != 7]
+    wide = wide_table(spark.createDataFrame(cells, "row_label string, row_pos int, store_menu string, qty double"), names)
+    assert "Aggregate" not in wide._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(row) for row in wide.collect()] == [
+        (f"TEST_00+{day}일", *[None if i == 7 else float(i * day) for i in range(1500)]) for day in (1, 2)]
