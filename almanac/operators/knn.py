@@ -10,6 +10,10 @@ are reduced to the smallest id first (it wins any tie among them), and
 queries with identical coordinates are solved once, so a dense cluster of
 repeated measurements does not multiply the pairs.
 
+Both sides of every join grow with the input, and sizes estimated from compressed
+files are far too small. So the joins are told to sort and merge: none sends a
+whole side through the driver.
+
 The approximate variant stops at the first level where a query finds any
 candidate, skipping the exactness check.
 """
@@ -90,7 +94,7 @@ def nearest_neighbour(queries: DataFrame, candidates: DataFrame, id_col: str,
             *[(F.col(f"_b{i}") + F.col("_o")[i]).alias(f"_g{i}") for i in range(len(cols))])
         ccells = cand.select("*", *[F.floor(F.col(f"c_{c}") / F.lit(h)).cast("long").alias(f"_g{i}")
                                    for i, c in enumerate(cols)])
-        pairs = probes.join(ccells, [f"_g{i}" for i in range(len(cols))])
+        pairs = probes.join(ccells.hint("merge"), [f"_g{i}" for i in range(len(cols))])
         best = (pairs.withColumn("_d", _distance(cols))
                 .groupBy(*[f"q_{c}" for c in cols])
                 .agg(F.min_by(F.struct("_d", "c_id", "c_label"), F.struct("_d", "c_id")).alias("_b"))
@@ -99,7 +103,7 @@ def nearest_neighbour(queries: DataFrame, candidates: DataFrame, id_col: str,
         best = materialize(best)
         done = best if (last or not exact) else best.where(F.col("distance") <= F.lit(h))
         settled.append(done)
-        pending = materialize(pending.join(done.select(*[f"q_{c}" for c in cols]),
+        pending = materialize(pending.join(done.select(*[f"q_{c}" for c in cols]).hint("merge"),
                                            [f"q_{c}" for c in cols], "left_anti"))
         if last or pending.limit(1).count() == 0:
             break
@@ -108,5 +112,5 @@ def nearest_neighbour(queries: DataFrame, candidates: DataFrame, id_col: str,
     for s in settled[1:]:
         found = found.unionByName(s)
     keyed = queries.select(id_col, *[F.col(c).alias(f"q_{c}") for c in cols])
-    return (keyed.join(found, [f"q_{c}" for c in cols])
+    return (keyed.join(found.hint("merge"), [f"q_{c}" for c in cols])
             .select(id_col, "nearest_id", "distance", label_col))

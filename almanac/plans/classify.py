@@ -74,7 +74,7 @@ def specimen_knn_holdout(spark: SparkSession, root: str, seed: int = 0) -> DataF
     split = holdout_split(s, "specimen_id", seed)
     test, train = split.where("is_test"), split.where("NOT is_test")
     nn = nearest_neighbour(test, train, "specimen_id", MEASUREMENTS, "variety")
-    scored = split.join(nn.select("specimen_id", F.col("variety").alias("predicted")),
+    scored = split.join(nn.select("specimen_id", F.col("variety").alias("predicted")).hint("merge"),
                         "specimen_id", "left")
     return _accuracy(scored, "variety", "predicted")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from almanac.functions.dates import calendar_columns
 from almanac.operators import cleaning, matrix
+from almanac.operators.knn import nearest_neighbour
 from almanac.operators.positions import expanding_fold_column, global_positions
 from almanac.operators.recursion import history_arrays, recursive_forecast, add_step_features
 from almanac.operators.windows import (add_days_since_nonzero, add_same_weekday_mean,
@@ -167,3 +168,11 @@ def test_coo_sums_repeats_and_keeps_zeros(spark):
                                   "matrix_id long, row_idx long, col_idx long, value double")
     got = {r.row_idx: (r.cols, r.vals) for r in matrix.coo_to_rows(cells).collect()}
     assert got == {0: ([0, 2], [0.0, 3.0]), 1: ([1], [-1.0])}
+
+
+def test_nearest_neighbour_broadcasts_neither_side(spark):
+    labelled = spark.createDataFrame([(1, 0.0, 0.0, "a"), (2, 5.0, 5.0, "b"), (3, 5.0, 5.0, "c")], "id long, x double, y double, kind string")
+    asked = spark.createDataFrame([(10, 1.0, 0.0), (11, 4.0, 5.0), (12, 4.0, 5.0)], "id long, x double, y double")
+    found = nearest_neighbour(asked, labelled, "id", ["x", "y"], "kind")
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [(10, 1, 1.0, "a"), (11, 2, 1.0, "b"), (12, 2, 1.0, "b")]
